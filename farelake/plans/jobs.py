@@ -9,10 +9,35 @@ folder (see ``farelake.session``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelake.plans import cleaning, core, marts, staging
-from farelake.sources.files import FHV, GREEN, YELLOW, YELLOW_EPOCH, ZONES, read_table
+from farelake.functions import ACCEPTED_PAYMENT_TYPES
+from farelake.operators import aggregates, joins, ordering, quality, rowindex
+from farelake.plans import (
+    analytics,
+    cleaning,
+    core,
+    incremental,
+    marts,
+    quality_checks,
+    staging,
+    warehouse,
+)
+from farelake.schemas import SOURCE_TO_FILE_NAMES
+from farelake.session import cut_lineage
+from farelake.sources.files import (
+    FHV,
+    GREEN,
+    YELLOW,
+    YELLOW_EPOCH,
+    ZONES,
+    read_table,
+    table_path,
+)
+from farelake.tables import catalog
 
 
 # ---- staging and core models ------------------------------------------------
@@ -68,3 +93,245 @@ def clean_green_trips(spark: SparkSession, folder: str) -> DataFrame:
 def repair_epoch_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow epoch lake file with real timestamps."""
     return cleaning.repair_epoch_trips(read_table(spark, folder, YELLOW_EPOCH))
+
+
+# ---- analytical questions -----------------------------------------------------
+
+def same_day_trip_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips that start and end on the default day."""
+    return analytics.same_day_trip_count(read_table(spark, folder, GREEN))
+
+
+def longest_trip_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup day of the longest green trip."""
+    return analytics.longest_trip_day(read_table(spark, folder, GREEN))
+
+
+def boroughs_over_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup boroughs above the revenue threshold on the default day."""
+    return analytics.boroughs_over_revenue(read_table(spark, folder, GREEN),
+                                           read_table(spark, folder, ZONES))
+
+
+def top_tip_from_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-tipped green trip from the default zone."""
+    return analytics.top_tip_from_zone(read_table(spark, folder, GREEN),
+                                       read_table(spark, folder, ZONES))
+
+
+def zero_fare_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips with a zero fare."""
+    return analytics.zero_fare_count(read_table(spark, folder, GREEN))
+
+
+def join_two_roles(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips with borough and zone at both ends, Unknown zones kept."""
+    return joins.join_two_roles(read_table(spark, folder, GREEN),
+                                read_table(spark, folder, ZONES),
+                                "PULocationID", "DOLocationID")
+
+
+def approx_distinct_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct green pickup ids in the default June range."""
+    return analytics.approx_distinct_pickup_locations(read_table(spark, folder, GREEN))
+
+
+def approx_distinct_tripids(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact row count and estimated distinct trip ids."""
+    return analytics.approx_distinct_tripids(fact_trips(spark, folder))
+
+
+def approx_distinct_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Per base: rows and estimated distinct pickup times."""
+    return analytics.approx_distinct_fhv_trips(read_table(spark, folder, FHV))
+
+
+def count_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw green trips meeting each cleaning predicate."""
+    return analytics.cleaning_predicate_counts(read_table(spark, folder, GREEN))
+
+
+def preview_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Five rows of the repaired yellow epoch trips."""
+    return ordering.preview_limit(repair_epoch_trips(spark, folder), 5)
+
+
+def row_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips numbered densely from 0 in file order."""
+    return rowindex.row_index(read_table(spark, folder, GREEN))
+
+
+# ---- data tests ---------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Green trips without a vendor."""
+    return quality.check_not_null(read_table(spark, folder, GREEN), "VendorID")
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip ids repeated in the trip fact."""
+    return quality.check_unique(fact_trips(spark, folder), "tripid")
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged green trips whose pickup or dropoff id is not in the lookup."""
+    return quality_checks.staged_location_orphans(stg_green_tripdata(spark, folder),
+                                                  read_table(spark, folder, ZONES))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged yellow payment types outside 1 to 6."""
+    return quality.check_accepted_values(stg_yellow_tripdata(spark, folder), "payment_type",
+                                         ACCEPTED_PAYMENT_TYPES)
+
+
+def check_forbidden_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw green trips with a zero passenger count or distance."""
+    return quality_checks.forbidden_zero_counts(read_table(spark, folder, GREEN))
+
+
+def cleaned_green_assertions(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning assertions; the job stops if one fails."""
+    return quality_checks.assert_cleaned(clean_green_trips(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared tests of staging and mart, one row per test.
+
+    The staged tables feed several tests, so they are materialised once in
+    the shared checkpoint folder.
+    """
+    stg_green = cut_lineage(stg_green_tripdata(spark, folder))
+    stg_yellow = cut_lineage(stg_yellow_tripdata(spark, folder))
+    mart = marts.dm_monthly_zone_revenue(
+        core.fact_trips(stg_green, stg_yellow, dim_zones(spark, folder)))
+    return quality_checks.declared_test_report(stg_green, stg_yellow,
+                                               read_table(spark, folder, ZONES), mart)
+
+
+# ---- stored layouts and the catalog -------------------------------------------
+
+def _yellow_layouts(spark: SparkSession, folder: str):
+    database = catalog.use_database(spark)
+    return warehouse.yellow_layouts(spark, table_path(folder, YELLOW_EPOCH), database)
+
+
+def yellow_warehouse_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the yellow layouts; returns the partitioned table's trip rows."""
+    layouts = _yellow_layouts(spark, folder)
+    return layouts.table(spark, "partitioned").drop(layouts.date_column)
+
+
+def external_table_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of the table over the yellow lake file (equal to its stored copy)."""
+    layouts = _yellow_layouts(spark, folder)
+    external = spark.table(catalog.qualified(layouts.database, warehouse.YELLOW_EXTERNAL))
+    return aggregates.count_rows(external, "rows")
+
+
+def vendors_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct yellow vendors in the default range, on the partitioned table
+    (reading only the asked days)."""
+    layouts = _yellow_layouts(spark, folder)
+    return analytics.vendors_in_range(layouts.table(spark, "partitioned"),
+                                      date_column=layouts.date_column)
+
+
+def vendor_trips_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor 1's yellow trips in the default range, on the clustered table."""
+    layouts = _yellow_layouts(spark, folder)
+    return analytics.vendor_trips_in_range(layouts.table(spark, "clustered"),
+                                           date_column=layouts.date_column)
+
+
+def partition_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per date partition of the partitioned yellow table."""
+    layouts = _yellow_layouts(spark, folder)
+    return catalog.partition_row_counts(layouts.table(spark, "partitioned"),
+                                        layouts.partitioned, layouts.date_column)
+
+
+def distinct_pickup_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup dates present in the partitioned yellow table."""
+    layouts = _yellow_layouts(spark, folder)
+    table = layouts.table(spark, "partitioned")
+    return aggregates.distinct_values(table, table[layouts.date_column], "partition_date")
+
+
+def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind and partitioning of the yellow tables (the dropped view is absent)."""
+    layouts = _yellow_layouts(spark, folder)
+    names = [warehouse.YELLOW_EXTERNAL, layouts.plain, layouts.partitioned,
+             layouts.clustered, warehouse.YELLOW_REPAIR_VIEW]
+    return catalog.table_catalog(spark, names, layouts.database)
+
+
+def _green_layouts(spark: SparkSession, folder: str):
+    database = catalog.use_database(spark)
+    return warehouse.green_layouts(spark, table_path(folder, GREEN), database)
+
+
+def pickup_locations_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct green pickup ids in the default June range, on the table
+    partitioned by date and clustered by pickup location."""
+    layouts = _green_layouts(spark, folder)
+    return analytics.pickup_locations_in_range(layouts.table(spark, "clustered"),
+                                               date_column=layouts.date_column)
+
+
+def count_distinct_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct green pickup ids of 2022, on the stored plain table."""
+    layouts = _green_layouts(spark, folder)
+    return analytics.count_distinct_pickup_locations(layouts.table(spark, "plain"))
+
+
+def column_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the green trips stored as a table."""
+    database = catalog.use_database(spark)
+    catalog.ctas_replace(read_table(spark, folder, GREEN), "green_tripdata", database)
+    return catalog.column_catalog(spark, "green_tripdata", database)
+
+
+def rename_table_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow source table stored again with its seven columns under file names."""
+    database = catalog.use_database(spark)
+    catalog.ctas_replace(read_table(spark, folder, YELLOW), "yellow_tripdata", database)
+    return catalog.rename_table_columns(spark, "yellow_tripdata", "yellow_tripdata_file_names",
+                                        SOURCE_TO_FILE_NAMES, database)
+
+
+def warehouse_source_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the yellow source table from months 1-6, append 7-12 by position,
+    then store it with the seven columns renamed to file names.
+
+    Creation fails if the table exists, so each run loads into a new
+    database."""
+    database = catalog.use_database(spark, f"trips_source_{uuid.uuid4().hex[:8]}")
+    yellow = read_table(spark, folder, YELLOW)
+    catalog.ctas(yellow.filter(F.col("data_file_month").between(1, 6)), "yellow_tripdata",
+                 database)
+    catalog.insert_append(yellow.filter(F.col("data_file_month").between(7, 12)),
+                          "yellow_tripdata", database)
+    return catalog.rename_table_columns(spark, "yellow_tripdata", "yellow_tripdata_file_names",
+                                        SOURCE_TO_FILE_NAMES, database)
+
+
+def fact_trips_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the trip fact month by month into a stored table, then load the
+    earliest month again; the stored rows equal the fact."""
+    database = catalog.use_database(spark)
+    table = "fact_trips_by_month"
+    fact = cut_lineage(fact_trips(spark, folder))
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        spark.sql(f"DROP TABLE {catalog.qualified(database, table)}")
+    incremental.load_fact_months(spark, fact, table, database)
+    first = (fact.select(F.date_format(F.min("pickup_datetime"), "yyyy-MM").alias("m")).first())
+    months = [first.m] if first and first.m else []
+    return incremental.load_fact_months(spark, fact, table, database, months)
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build seed, staging views, dimension, facts and mart, then run the
+    declared tests (an error-severity failure stops the build)."""
+    database = catalog.use_database(spark)
+    return warehouse.warehouse_build(spark, folder, database)

@@ -20,6 +20,7 @@ from farelake.plans import (
     analytics,
     cleaning,
     core,
+    etl,
     incremental,
     marts,
     quality_checks,
@@ -27,7 +28,9 @@ from farelake.plans import (
     warehouse,
 )
 from farelake.schemas import SOURCE_TO_FILE_NAMES
-from farelake.session import cut_lineage
+from farelake.session import cut_lineage, run_folder
+from farelake.sinks import lake
+from farelake.sinks import warehouse as warehouse_sink
 from farelake.sources.files import (
     FHV,
     GREEN,
@@ -335,3 +338,22 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     declared tests (an error-severity failure stops the build)."""
     database = catalog.use_database(spark)
     return warehouse.warehouse_build(spark, folder, database)
+
+
+# ---- lake and warehouse sinks -------------------------------------------------
+
+def parquet_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned green trips written twice to a date-partitioned lake folder;
+    the second write replaces the dates it writes, so no row is doubled."""
+    cleaned = cut_lineage(clean_green_trips(spark, folder))
+    root = f"{run_folder(spark, 'parquet_write_partitioned')}/{etl.LAKE_FOLDER}"
+    lake.write_partitioned(cleaned, root, [etl.PARTITION_COLUMN])
+    lake.write_partitioned(cleaned, root, [etl.PARTITION_COLUMN])
+    return lake.read_partitioned(spark, root, cleaned.schema)
+
+
+def frame_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned green trips sent through a SQL select into a warehouse table."""
+    database = catalog.use_database(spark)
+    return warehouse_sink.frame_to_table(clean_green_trips(spark, folder),
+                                         "green_trips_cleaned", database)

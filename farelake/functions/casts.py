@@ -53,17 +53,26 @@ def parse_timestamp(col: Column) -> Column:
     return col.cast(T.TimestampNTZType())
 
 
+def whole_or_fail(col: Column, name: str) -> Column:
+    """A number (or numeric text) as a 64-bit integer; null stays null and a
+    real fraction fails the job.  '3', '3.0' and 3.0 all give 3."""
+    # decimal(28, 9) holds every 64-bit integer with nine places to spare, and
+    # keeps the comparison below exact (wider decimals would be capped at 38
+    # digits and lose the fraction).
+    exact = col.cast(T.DecimalType(28, 9))
+    whole = exact.cast(T.DecimalType(28, 0))
+    return (
+        F.when(exact.isNull(), F.lit(None).cast("long"))
+        .when(exact == whole, whole.cast("long"))
+        .otherwise(F.raise_error(F.concat(
+            F.lit(f"column {name}: not a whole number: "), col.cast("string"))).cast("long"))
+    )
+
+
 def strict_whole_long(col: Column, name: str) -> Column:
     """Read text such as '3' or '3.0' as the integer 3 and fail on '3.5'.
 
     Used where a declared integer column may have been written through a
     floating-point type.  Empty text is null.
     """
-    as_decimal = F.when(F.trim(col) != "", F.trim(col)).cast(T.DecimalType(38, 9))
-    whole = as_decimal.cast(T.DecimalType(38, 0))
-    return (
-        F.when(as_decimal.isNull(), F.lit(None).cast("long"))
-        .when(as_decimal == whole, whole.cast("long"))
-        .otherwise(F.raise_error(F.concat(
-            F.lit(f"column {name}: not a whole number: "), col.cast("string"))).cast("long"))
-    )
+    return whole_or_fail(F.when(F.trim(col) != "", F.trim(col)), name)

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farelake.functions.casts import whole_or_fail
+
 
 def project_except(df: DataFrame, *columns: str) -> DataFrame:
     """All columns but the named ones."""
@@ -25,10 +27,6 @@ def constant_columns(df: DataFrame, values: Mapping[str, tuple]) -> DataFrame:
     return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in values.items()})
 
 
-def _fail(message: str):
-    return F.raise_error(F.lit(message))
-
-
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select, order and cast columns to a fixed schema.
 
@@ -46,11 +44,7 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         src = source[f.name]
         if isinstance(f.dataType, T.LongType) and isinstance(
                 src, (T.DoubleType, T.FloatType, T.DecimalType, T.StringType)):
-            exact = c.cast(T.DecimalType(38, 9))
-            whole = exact.cast(T.DecimalType(38, 0))
-            c = (F.when(c.isNull(), F.lit(None).cast("long"))
-                 .when(exact == whole, whole.cast("long"))
-                 .otherwise(_fail(f"lossy cast of {f.name} to bigint").cast("long")))
+            c = whole_or_fail(c, f.name)
         else:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))

@@ -40,7 +40,9 @@ from farelake.sources.files import (
     read_table,
     table_path,
 )
+from farelake.operators.union import union_all
 from farelake.tables import catalog
+from farelake.tables import layouts as layouts_mod
 
 
 # ---- staging and core models ------------------------------------------------
@@ -214,14 +216,14 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- stored layouts and the catalog -------------------------------------------
 
-def _yellow_layouts(spark: SparkSession, folder: str):
+def _yellow_layouts(spark: SparkSession, folder: str, rebuild: bool = False):
     database = catalog.use_database(spark)
-    return warehouse.yellow_layouts(spark, table_path(folder, YELLOW_EPOCH), database)
+    return warehouse.yellow_layouts(spark, table_path(folder, YELLOW_EPOCH), database, rebuild)
 
 
 def yellow_warehouse_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the yellow layouts; returns the partitioned table's trip rows."""
-    layouts = _yellow_layouts(spark, folder)
+    layouts = _yellow_layouts(spark, folder, rebuild=True)
     return layouts.table(spark, "partitioned").drop(layouts.date_column)
 
 
@@ -271,7 +273,7 @@ def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def _green_layouts(spark: SparkSession, folder: str):
     database = catalog.use_database(spark)
-    return warehouse.green_layouts(spark, table_path(folder, GREEN), database)
+    return warehouse.green_layouts(spark, table_path(folder, GREEN), database, rebuild=False)
 
 
 def pickup_locations_in_range(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,3 +359,36 @@ def frame_to_table(spark: SparkSession, folder: str) -> DataFrame:
     database = catalog.use_database(spark)
     return warehouse_sink.frame_to_table(clean_green_trips(spark, folder),
                                          "green_trips_cleaned", database)
+
+
+def layout_scan_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes the vendor and location questions read on the plain,
+    partitioned and clustered layouts (see ``layouts.scan_footprint``)."""
+    from farelake.operators.filters import in_date_range
+
+    y = _yellow_layouts(spark, folder)
+    g = _green_layouts(spark, folder)
+    v_start, v_end = analytics.DEFAULT_VENDOR_RANGE
+    l_start, l_end = analytics.DEFAULT_LOCATION_RANGE
+    vendor_days = in_date_range(F.col("tpep_pickup_datetime"), v_start, v_end)
+    vendor_match = vendor_days & (F.col("VendorID") == 1)
+    parts = []
+    for layout in ("plain", "partitioned", "clustered"):
+        table = y.table(spark, layout)
+        prune = (F.lit(True) if layout == "plain"
+                 else F.col(y.date_column).between(F.lit(v_start).cast("date"),
+                                                   F.lit(v_end).cast("date")))
+        name = getattr(y, layout)
+        parts.append(layouts_mod.scan_footprint(table, "vendors_in_range", layout, name,
+                                                prune, vendor_days))
+        parts.append(layouts_mod.scan_footprint(table, "vendor_trips_in_range", layout, name,
+                                                prune, vendor_match))
+    location_days = in_date_range(F.col("lpep_pickup_datetime"), l_start, l_end)
+    for layout in ("plain", "clustered"):
+        table = g.table(spark, layout)
+        prune = (F.lit(True) if layout == "plain"
+                 else F.col(g.date_column).between(F.lit(l_start).cast("date"),
+                                                   F.lit(l_end).cast("date")))
+        parts.append(layouts_mod.scan_footprint(table, "pickup_locations_in_range", layout,
+                                                getattr(g, layout), prune, location_days))
+    return union_all(parts)

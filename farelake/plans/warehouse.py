@@ -23,24 +23,42 @@ GREEN_BASE = "green_tripdata"
 TEST_RESULTS = "data_test_results"
 
 
-def yellow_layouts(spark: SparkSession, epoch_path: str, database: str) -> Layouts:
+def yellow_layouts(spark: SparkSession, epoch_path: str, database: str,
+                   rebuild: bool = True) -> Layouts:
     """Register the yellow epoch lake file, repair it through a view, store the
     plain, date-partitioned and partitioned-clustered (by vendor) tables,
-    then drop the view.  The external table reads the file in place."""
+    then drop the view.  The external table reads the file in place.
+
+    With ``rebuild=False`` layouts already stored from the same file are
+    reused, so questions asked of them do not rewrite the tables.
+    """
+    names = Layouts(database, f"{YELLOW_BASE}_plain", f"{YELLOW_BASE}_partitioned",
+                    f"{YELLOW_BASE}_partitioned_clustered")
+    tables = [YELLOW_EXTERNAL, names.plain, names.partitioned, names.clustered]
+    if not rebuild and catalog.built_from(spark, database, tables, epoch_path):
+        return names
     external = catalog.external_table(spark, YELLOW_EXTERNAL, epoch_path, database=database)
     view = catalog.create_view(cleaning.repair_epoch_trips(external), YELLOW_REPAIR_VIEW)
     layouts = store_layouts(view, YELLOW_BASE, "tpep_pickup_datetime", "VendorID", database)
     catalog.drop_view(spark, YELLOW_REPAIR_VIEW)
+    catalog.mark_built_from(spark, database, tables, epoch_path)
     return layouts
 
 
-def green_layouts(spark: SparkSession, files: str, database: str) -> Layouts:
+def green_layouts(spark: SparkSession, files: str, database: str,
+                  rebuild: bool = True) -> Layouts:
     """Register green Parquet files (a path or wildcard) as an external table and
     store a plain table and one partitioned by pickup date and clustered by
-    pickup location."""
+    pickup location.  ``rebuild=False`` reuses layouts stored from ``files``."""
+    names = Layouts(database, f"{GREEN_BASE}_plain", None, f"{GREEN_BASE}_partitioned_clustered")
+    tables = [GREEN_EXTERNAL, names.plain, names.clustered]
+    if not rebuild and catalog.built_from(spark, database, tables, files):
+        return names
     external = catalog.external_table(spark, GREEN_EXTERNAL, files, database=database)
-    return store_layouts(external, GREEN_BASE, "lpep_pickup_datetime", "PULocationID",
-                         database, partitioned=False)
+    layouts = store_layouts(external, GREEN_BASE, "lpep_pickup_datetime", "PULocationID",
+                            database, partitioned=False)
+    catalog.mark_built_from(spark, database, tables, files)
+    return layouts
 
 
 def warehouse_build(spark: SparkSession, folder: str, database: str,

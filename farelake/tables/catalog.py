@@ -43,6 +43,29 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return spark.table(full)
 
 
+SOURCE_PROPERTY = "farelake.source"
+
+
+def mark_built_from(spark: SparkSession, database: str, tables: Sequence[str],
+                    source: str) -> None:
+    """Record in each table's properties the files it was built from."""
+    for t in tables:
+        spark.sql(f"ALTER TABLE {qualified(database, t)} "
+                  f"SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{source}')")
+
+
+def built_from(spark: SparkSession, database: str, tables: Sequence[str], source: str) -> bool:
+    """Whether every table exists and records ``source`` as what it was built from."""
+    for t in tables:
+        if not spark.catalog.tableExists(f"{database}.{t}"):
+            return False
+        props = {r.key: r.value for r in
+                 spark.sql(f"SHOW TBLPROPERTIES {qualified(database, t)}").collect()}
+        if props.get(SOURCE_PROPERTY) != source:
+            return False
+    return True
+
+
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query without storing rows (a session view)."""
     df.createOrReplaceTempView(name)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.tables import catalog
 
@@ -48,3 +49,31 @@ def store_layouts(df: DataFrame, base_name: str, ts_column: str, cluster_column:
                                cluster_column, database)
     return Layouts(database, names["plain"], names["partitioned"], names["clustered"],
                    date_column)
+
+
+def scan_footprint(table: DataFrame, question: str, layout: str, table_name: str,
+                   scan_filter, match_filter) -> DataFrame:
+    """Files and bytes a question reads from one layout.
+
+    ``scan_filter`` is the part of the question the layout can prune on
+    (a partition-column predicate, or ``True`` for a plain table);
+    ``match_filter`` is the whole question.  Returns one row: the files and
+    bytes left after pruning (what the scan opens) and the files and bytes
+    that actually hold matching rows (what ideal skipping would read).  Built
+    from each row's ``_metadata`` file path and size, so it is one
+    distributed job over the pruned files.
+    """
+    files = (table.filter(scan_filter)
+                  .select(F.col("_metadata.file_path").alias("file"),
+                          F.col("_metadata.file_size").alias("size"),
+                          match_filter.alias("hit"))
+                  .groupBy("file", "size").agg(F.max(F.col("hit").cast("int")).alias("hit")))
+    return files.agg(
+        F.count(F.lit(1)).alias("files_scanned"),
+        F.coalesce(F.sum("size"), F.lit(0)).alias("bytes_scanned"),
+        F.count_if(F.col("hit") == 1).alias("files_with_matches"),
+        F.coalesce(F.sum(F.when(F.col("hit") == 1, F.col("size"))), F.lit(0))
+         .alias("bytes_with_matches"),
+    ).select(F.lit(question).alias("question"), F.lit(layout).alias("layout"),
+             F.lit(table_name).alias("table_name"), "files_scanned", "bytes_scanned",
+             "files_with_matches", "bytes_with_matches")

@@ -32,3 +32,20 @@ def append_rows(df: DataFrame, url: str, table: str,
        .option("batchsize", str(batch_rows))
        .options(**dict(properties or {}))
        .save())
+
+
+def csv_to_jdbc(spark, csv_paths, url: str, table: str,
+                properties: Mapping[str, str] | None = None,
+                batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+    """Load trip CSV files into a database table with a leading row index.
+
+    Types are inferred over every row, timestamps parsed; rows are numbered
+    0, 1, 2 ... in file order (``index``); the table is recreated empty and
+    filled in batches by every executor at once.  Returns the loaded rows.
+    """
+    from farelake.operators.rowindex import row_index
+    from farelake.sources.csv import read_csv_inferred
+
+    rows = row_index(read_csv_inferred(spark, csv_paths))
+    replace_table(rows, url, table, properties, batch_rows)
+    return rows

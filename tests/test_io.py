@@ -204,3 +204,23 @@ def test_streaming_dedup_matches_batch_keys(spark, sf001):
     keys = ["tripid", "dispatching_base_num", "pickup_datetime", "pickup_year"]
     assert got.count() == batch.count()
     assert got.select(*keys).exceptAll(batch.select(*keys)).count() == 0
+
+
+def test_row_index_on_csv_blocks(spark):
+    folder = fresh()
+    # Three small files and one file split into several blocks.
+    for i, n in enumerate((5, 0, 7)):
+        write_text(os.path.join(folder, f"part-{i}.csv"),
+                   "a,b\n" + "".join(f"{i},{j}\n" for j in range(n)))
+    big = "a,b\n" + "".join(f"9,{j}\n" for j in range(20000))
+    write_text(os.path.join(folder, "part-9.csv"), big)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    try:
+        scan = spark.read.csv(folder, header=True, inferSchema=True)
+        out = [(r["index"], r.a, r.b) for r in row_index(scan).orderBy("index").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = [(i, 0, j) for i, j in enumerate(range(5))]
+    expected += [(5 + j, 2, j) for j in range(7)]
+    expected += [(12 + j, 9, j) for j in range(20000)]
+    assert out == expected

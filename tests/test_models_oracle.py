@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from farelake.plans import jobs
-from farelake.plans.reference_sql import reference_sql
+from farelake.plans.reference_sql import available, reference_sql
 from tests.oracle import assert_matches
 
 CASES = [
@@ -22,7 +22,13 @@ def test_matches_reference_sql(spark, sf01, name):
     assert n > 0
 
 
-@pytest.mark.parametrize("name", ["stg_green_tripdata", "fact_trips", "dm_monthly_zone_revenue"])
+# Every job with a reference statement, on the odd tables (nulls, repeated
+# rows and repeated keys).  The warehouse build is left out: it stops on its
+# failing error-severity test by design.
+ODD_CASES = [n for n in available() if hasattr(jobs, n) and n != "warehouse_build"]
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
 def test_odd_tables(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_matches(df, reference_sql(name), odd)

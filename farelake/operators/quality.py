@@ -65,36 +65,62 @@ class DataTest:
     options: Mapping = field(default_factory=dict)
 
 
-def _failures(test: DataTest, tables: Mapping[str, DataFrame]) -> DataFrame:
-    df = tables[test.table]
-    c = F.col(test.column)
-    if test.check == "not_null":
-        return df.agg(F.count_if(c.isNull()).alias("failures"))
-    if test.check == "unique":
-        return check_unique(df, test.column).agg(F.count(F.lit(1)).alias("failures"))
-    if test.check == "accepted_values":
-        vals = list(test.options["values"])
-        return df.agg(F.count_distinct(
-            F.when(c.isNotNull() & ~c.isin(vals), c)).alias("failures"))
-    if test.check == "relationships":
-        parent = tables[test.options["to"]]
-        bad = check_relationships(df, test.column, parent, test.options["field"])
-        return bad.agg(F.count(F.lit(1)).alias("failures"))
-    raise ValueError(f"unknown check {test.check}")
+def _table_failures(df: DataFrame, tests: Sequence[DataTest],
+                    tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Failures of a table's not_null, accepted_values and relationships tests,
+    all counted in one aggregate over one scan of the table.
+
+    A relationships test joins the distinct parent keys (broadcast when small)
+    with a match flag, so it adds no shuffle of the table's rows.
+    """
+    aggs = []
+    for i, t in enumerate(tests):
+        c = F.col(t.column)
+        if t.check == "not_null":
+            agg = F.count_if(c.isNull())
+        elif t.check == "accepted_values":
+            vals = list(t.options["values"])
+            agg = F.count_distinct(F.when(c.isNotNull() & ~c.isin(vals), c))
+        elif t.check == "relationships":
+            key, flag = f"_ref_key_{i}", f"_ref_hit_{i}"
+            parent = tables[t.options["to"]].select(F.col(t.options["field"]).alias(key))
+            keys = bounded_broadcast(parent.distinct().withColumn(flag, F.lit(True)))
+            df = df.join(keys, c == F.col(key), "left")
+            agg = F.count_if(c.isNotNull() & F.col(flag).isNull())
+        else:
+            raise ValueError(f"unknown check {t.check}")
+        aggs.append(agg.cast("long").alias(f"_failures_{i}"))
+    wide = df.agg(*aggs)
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(t.table).alias("table_name"), F.lit(t.check).alias("check_name"),
+                 F.lit(t.column).alias("column_name"), F.lit(t.severity).alias("severity"),
+                 F.col(f"_failures_{i}").alias("failures"))
+        for i, t in enumerate(tests)])).alias("t")).select("t.*")
+
+
+def _unique_failures(df: DataFrame, t: DataTest) -> DataFrame:
+    return check_unique(df, t.column).agg(F.count(F.lit(1)).cast("long").alias("failures")).select(
+        F.lit(t.table).alias("table_name"), F.lit(t.check).alias("check_name"),
+        F.lit(t.column).alias("column_name"), F.lit(t.severity).alias("severity"), "failures")
 
 
 def quality_report(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test: table, check, column, severity, failures, status.
 
-    ``status`` is 'pass' when nothing fails, else the test's severity.
+    Per table, the row-level tests share one scan and one aggregate; each
+    unique test is one grouped count.  ``status`` is 'pass' when nothing
+    fails, else the test's severity.
     """
-    rows = []
+    parts = []
+    by_table: dict[str, list[DataTest]] = {}
     for t in tests:
-        rows.append(_failures(t, tables).select(
-            F.lit(t.table).alias("table_name"), F.lit(t.check).alias("check_name"),
-            F.lit(t.column).alias("column_name"), F.lit(t.severity).alias("severity"),
-            F.col("failures").cast("long").alias("failures")))
-    report = reduce(DataFrame.unionByName, rows)
+        if t.check == "unique":
+            parts.append(_unique_failures(tables[t.table], t))
+        else:
+            by_table.setdefault(t.table, []).append(t)
+    for table, table_tests in by_table.items():
+        parts.append(_table_failures(tables[table], table_tests, tables))
+    report = reduce(DataFrame.unionByName, parts)
     return report.withColumn(
         "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
 

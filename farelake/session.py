@@ -12,8 +12,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are planned for: adaptive execution (partition
-# coalescing, skew-join splitting), zone-less timestamps, no web UI.
+# coalescing, skew-join splitting), zone-less timestamps, no web UI, and a
+# RocksDB state store so streaming dedup and the live mart keep large state
+# off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

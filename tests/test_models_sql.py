@@ -6,7 +6,7 @@ import pytest
 
 from farelake.plans import jobs
 from farelake.plans.reference_sql import available, reference_sql
-from tests.oracle import assert_matches
+from tests.sql_compare import assert_matches
 
 CASES = [
     "stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",

@@ -80,3 +80,26 @@ def test_clean_rows_satisfy_the_assertions(spark, sf001):
     cleaned = cleaning.clean_green_trips(read_table(spark, sf001, GREEN))
     assert cleaned.filter((F.col("passenger_count") == 0) | (F.col("trip_distance") == 0)
                           | F.col("vendor_id").isNull()).count() == 0
+
+
+def test_rename_both_directions_restores_the_table(spark, sf001):
+    from farelake.schemas import FILE_TO_SOURCE_NAMES, SOURCE_TO_FILE_NAMES
+    from farelake.sources.files import YELLOW
+    db = catalog.use_database(spark, "rename_check")
+    source = read_table(spark, sf001, YELLOW)
+    catalog.ctas_replace(source, "y", db)
+    there = catalog.rename_table_columns(spark, "y", "y_file_names", SOURCE_TO_FILE_NAMES, db)
+    assert "VendorID" in there.columns and "vendor_id" not in there.columns
+    back = catalog.rename_table_columns(spark, "y_file_names", "y_back", FILE_TO_SOURCE_NAMES, db)
+    assert back.columns == source.columns
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_create_fails_if_table_exists_and_append_is_positional(spark, sf001):
+    db = catalog.use_database(spark, "ctas_check")
+    df = spark.createDataFrame([(1, "a")], "x long, y string")
+    catalog.ctas(df, "t", db)
+    with pytest.raises(Exception):
+        catalog.ctas(df, "t", db)
+    catalog.insert_append(spark.createDataFrame([(2, "b")], "p long, q string"), "t", db)
+    assert sorted(tuple(r) for r in spark.table(f"{db}.t").collect()) == [(1, "a"), (2, "b")]

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_EPOCH = _dt.datetime(1970, 1, 1)
+# The epoch as zone-less text: casting text to timestamp_ntz never consults a
+# time zone, unlike a Python datetime literal.
+_EPOCH = "1970-01-01 00:00:00"
 _MICROS_PER_MINUTE = 60_000_000
 
 

@@ -103,3 +103,16 @@ def test_conform_schema_fails_on_fractional_id(spark):
         conform_schema(spark.createDataFrame([(12.5,)], "id double"), schema).collect()
     with pytest.raises(ValueError):
         conform_schema(spark.createDataFrame([(1,)], "other long"), schema)
+
+
+def test_timestamps_ignore_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(1647138600000000000,)], "n long")  # 2022-03-13 02:30 UTC wall
+        got = df.select(epoch_nanos_to_timestamp(F.col("n")).alias("t"),
+                        trunc_month(epoch_nanos_to_timestamp(F.col("n"))).alias("m")).first()
+        assert got.t == dt.datetime(2022, 3, 13, 2, 30)
+        assert got.m == dt.datetime(2022, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -1,0 +1,23 @@
+"""Keeping every core busy on narrow inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores if it has fewer partitions.
+
+    A single unsplittable file (one gzip CSV, a Parquet file with one row
+    group) is read by one task, and every row-level step fused into that
+    stage (casts, hashing, the map-side sort of a dedup) then runs on one
+    core.  When the input already has at least ``min_partitions`` partitions
+    (default: the cluster's default parallelism), as any large table does,
+    the frame is returned unchanged and no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

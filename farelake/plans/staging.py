@@ -21,6 +21,7 @@ from farelake.functions import (
 )
 from farelake.operators.dedup import dedup_by_key
 from farelake.operators.ordering import test_run_limit
+from farelake.operators.partitioning import spread_narrow_input
 from farelake.operators.projection import rename_columns
 from farelake.schemas import (
     GREEN_FILE_TO_SOURCE_NAMES,
@@ -46,7 +47,7 @@ def stage_taxi_trips(raw: DataFrame, *, fixed_trip_type: int | None = None,
     the pickup time.  Ids and codes become integers (null when unreadable),
     money and distance exact decimals, and a missing payment type 0.
     """
-    src = raw.filter(F.col("vendor_id").isNotNull())
+    src = spread_narrow_input(raw).filter(F.col("vendor_id").isNotNull())
     payment = F.coalesce(_int(src, "payment_type"), F.lit(0).cast("long"))
     money = {}
     for c in MONEY_COLUMNS:
@@ -105,7 +106,7 @@ def stg_fhv_tripdata(fhv: DataFrame, is_test_run: bool = False) -> DataFrame:
     (base text, pickup time) collapse to the one least by the output
     columns.  ``pickup_year`` is added without filtering on it.
     """
-    src = fhv.filter(F.col("dispatching_base_num").isNotNull())
+    src = spread_narrow_input(fhv).filter(F.col("dispatching_base_num").isNotNull())
     pickup = parse_timestamp(F.col("pickup_datetime"))
     staged = src.select(
         F.col("dispatching_base_num").alias("_key_base"),

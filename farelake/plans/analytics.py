@@ -67,6 +67,8 @@ def top_tip_from_zone(green: DataFrame, zones: DataFrame, zone: str | None = Non
     ``zone_id``, looked up in the table, not collected.
     """
     z = zones.select("locationid", "zone")
+    # ``target`` holds at most one row (zone ids are unique, or one literal),
+    # so broadcasting it is bounded by construction.
     if zone is None:
         target = z.filter(F.col("locationid") == zone_id).select(F.col("zone").alias("_target"))
     else:

@@ -39,6 +39,6 @@ def revenue_mart_stream(spark: SparkSession, fact_folder: str, fact_schema: T.St
 def current_mart(spark: SparkSession, mart_folder: str) -> DataFrame:
     """The mart as of the latest completed micro-batch."""
     snapshots = spark.read.parquet(mart_folder)
-    latest = snapshots.agg(F.max("batch_id").alias("_latest"))
+    latest = snapshots.agg(F.max("batch_id").alias("_latest"))  # a single row
     return (snapshots.join(F.broadcast(latest), F.col("batch_id") == F.col("_latest"))
                      .select(*MART_COLUMNS))

@@ -12,14 +12,31 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+# Outcomes of earlier size checks: (context, plan hash, input files, limit) -> fits.
+# Rewritten tables get new file names, so a changed input is checked again.
+_checked: dict[tuple, bool] = {}
+
+
+def fits_in(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``).
+
+    The answer is remembered for the same plan over the same files in the
+    same Spark context, so a lookup joined by many jobs is counted once.
+    """
+    key = (id(df.sparkSession.sparkContext), df.semanticHash(),
+           tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast if it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to
-    the planner (sort-merge or, with adaptive execution, shuffled hash join).
+    A larger side is left to the planner (sort-merge or, with adaptive
+    execution, shuffled hash join).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_in(df, max_rows) else df
 
 
 def join_role(facts: DataFrame, lookup: DataFrame, fact_key: str, lookup_key: str,

@@ -56,3 +56,19 @@ def test_narrow_inputs_are_spread_wide_ones_untouched(spark, sf001):
     wide = spark.range(0, 1000, numPartitions=cores * 2)
     assert spread_narrow_input(wide) is wide
     assert "RoundRobinPartitioning" in plan_text(jobs.stg_green_tripdata(spark, sf001))
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from farelake.operators.joins import bounded_broadcast, fits_in
+    small, big = spark.range(5), spark.range(50)
+    assert fits_in(small, 10) and not fits_in(big, 10)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = spark.range(100).withColumnRenamed("id", "k")
+        joined_small = facts.join(bounded_broadcast(small, 10), facts.k == small.id)
+        joined_big = facts.join(bounded_broadcast(big, 10), facts.k == big.id)
+        assert "BroadcastHashJoin" in plan_text(joined_small)
+        assert "BroadcastHashJoin" not in plan_text(joined_big)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -10,7 +10,6 @@ from farelake.operators import quality
 from farelake.operators.quality import DataTestFailure
 from farelake.plans import analytics, quality_checks, staging
 from tests import rows
-from tests.rows import T0
 
 
 def test_same_day_count_excludes_trips_past_midnight(spark):

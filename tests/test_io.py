@@ -23,7 +23,6 @@ from farelake.sources.files import FHV, GREEN, read_table, table_path
 from farelake.streaming import dedup as stream_dedup
 from farelake.streaming import ingest as stream_ingest
 from farelake.tables import catalog
-from tests import rows
 from tests.rows import T0
 
 

@@ -31,6 +31,8 @@ def load_fact_months(spark: SparkSession, fact: DataFrame, table: str, database:
     if not spark.catalog.tableExists(f"{database}.{table}"):
         rows.write.partitionBy(MONTH_COLUMN).format("parquet").saveAsTable(full)
     else:
+        # insertInto takes the overwrite mode from the session, not from
+        # writer options, so it is set for this statement only.
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:

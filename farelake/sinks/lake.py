@@ -36,14 +36,9 @@ def write_partitioned(df: DataFrame, root: str, partition_by: Sequence[str],
     partition columns first: adaptive execution splits a hot value over
     several files instead of one task.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.hint("rebalance", *partition_by).write.mode(mode)
-           .partitionBy(*partition_by).parquet(root))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.hint("rebalance", *partition_by).write.mode(mode)
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*partition_by).parquet(root))
 
 
 def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

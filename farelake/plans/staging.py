@@ -32,8 +32,8 @@ from farelake.schemas import (
 )
 
 
-def _int(df: DataFrame, name: str) -> Column:
-    return safe_cast_integer(F.col(name), df.schema[name].dataType)
+def _int(types: dict, name: str) -> Column:
+    return safe_cast_integer(F.col(name), types[name])
 
 
 def stage_taxi_trips(raw: DataFrame, *, fixed_trip_type: int | None = None,
@@ -48,7 +48,8 @@ def stage_taxi_trips(raw: DataFrame, *, fixed_trip_type: int | None = None,
     money and distance exact decimals, and a missing payment type 0.
     """
     src = spread_narrow_input(raw).filter(F.col("vendor_id").isNotNull())
-    payment = F.coalesce(_int(src, "payment_type"), F.lit(0).cast("long"))
+    types = {f.name: f.dataType for f in raw.schema.fields}
+    payment = F.coalesce(_int(types, "payment_type"), F.lit(0).cast("long"))
     money = {}
     for c in MONEY_COLUMNS:
         if c == "ehail_fee" and fixed_ehail_fee is not None:
@@ -56,19 +57,19 @@ def stage_taxi_trips(raw: DataFrame, *, fixed_trip_type: int | None = None,
         else:
             money[c] = cast_numeric(F.col(c))
     trip_type = (F.lit(fixed_trip_type).cast("long") if fixed_trip_type is not None
-                 else _int(src, "trip_type"))
+                 else _int(types, "trip_type"))
     staged = src.select(
         F.col("vendor_id").alias("_key_vendor"),
         F.col("pickup_datetime").alias("_key_pickup"),
         surrogate_key(F.col("vendor_id"), parse_timestamp(F.col("pickup_datetime"))).alias("tripid"),
-        _int(src, "vendor_id").alias("vendorid"),
-        _int(src, "rate_code").alias("ratecodeid"),
-        _int(src, "pickup_location_id").alias("pickup_locationid"),
-        _int(src, "dropoff_location_id").alias("dropoff_locationid"),
+        _int(types, "vendor_id").alias("vendorid"),
+        _int(types, "rate_code").alias("ratecodeid"),
+        _int(types, "pickup_location_id").alias("pickup_locationid"),
+        _int(types, "dropoff_location_id").alias("dropoff_locationid"),
         parse_timestamp(F.col("pickup_datetime")).alias("pickup_datetime"),
         parse_timestamp(F.col("dropoff_datetime")).alias("dropoff_datetime"),
         F.col("store_and_fwd_flag").cast("string").alias("store_and_fwd_flag"),
-        _int(src, "passenger_count").alias("passenger_count"),
+        _int(types, "passenger_count").alias("passenger_count"),
         cast_numeric(F.col("trip_distance")).alias("trip_distance"),
         trip_type.alias("trip_type"),
         *[money[c].alias(c) for c in MONEY_COLUMNS],
@@ -107,14 +108,15 @@ def stg_fhv_tripdata(fhv: DataFrame, is_test_run: bool = False) -> DataFrame:
     columns.  ``pickup_year`` is added without filtering on it.
     """
     src = spread_narrow_input(fhv).filter(F.col("dispatching_base_num").isNotNull())
+    types = {f.name: f.dataType for f in fhv.schema.fields}
     pickup = parse_timestamp(F.col("pickup_datetime"))
     staged = src.select(
         F.col("dispatching_base_num").alias("_key_base"),
         F.col("pickup_datetime").alias("_key_pickup"),
         surrogate_key(F.col("dispatching_base_num"), pickup).alias("tripid"),
         F.col("dispatching_base_num").cast("string").alias("dispatching_base_num"),
-        safe_cast_integer(F.col("PUlocationID"), src.schema["PUlocationID"].dataType).alias("pulocationid"),
-        safe_cast_integer(F.col("DOlocationID"), src.schema["DOlocationID"].dataType).alias("dolocationid"),
+        _int(types, "PUlocationID").alias("pulocationid"),
+        _int(types, "DOlocationID").alias("dolocationid"),
         F.col("Affiliated_base_number").cast("string").alias("affiliated_base_number"),
         F.col("SR_Flag").cast(T.DoubleType()).alias("sr_flag"),
         pickup.alias("pickup_datetime"),

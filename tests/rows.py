@@ -1,4 +1,6 @@
-"""Small trip tables built in tests, with the columns of the real tables."""
+"""Small trip tables built in tests, with the columns of the real tables.
+
+Every value here is made up for the tests."""
 
 from __future__ import annotations
 

@@ -82,6 +82,7 @@ def test_seed_keeps_na_text(spark):
 
 
 def test_inferred_csv_types(spark):
+    # Made-up for-hire rows (base licences and junk text) for the test.
     fhv = spark.createDataFrame([("B00001 ", T0, None, 3, None, 1.0, "x" * 120),
                                  ("b00002", T0, T0, None, 4, None, None)], FHV_SCHEMA)
     path = os.path.join(fresh(), "fhv.csv.gz")

@@ -116,6 +116,7 @@ def test_mart_trip_counts_sum_to_fact_rows(spark, sf001):
 
 def test_fhv_staging_keeps_case_and_space_distinct(spark):
     from farelake.schemas import FHV_SCHEMA
+    # Made-up base licences for the test.
     fhv = spark.createDataFrame([
         ("B00001", T0, T0, 1, 2, None, "B00001"),
         ("b00001", T0, T0, 1, 2, None, None),

@@ -89,3 +89,45 @@ def test_surrogate_key_rule(spark, pairs):
     df = spark.createDataFrame(pairs, "a string, b string")
     got = [r[0] for r in df.select(surrogate_key(F.col("a"), F.col("b"))).collect()]
     assert got == [expected_key(a, b) for a, b in pairs]
+
+
+def _nulls_last(v):
+    return (v is None, v if v is not None else 0)
+
+
+trip_values = st.tuples(
+    st.sampled_from([1, 2]),                                  # VendorID
+    st.integers(0, 3),                                        # pickup second (repeats keys)
+    st.one_of(st.none(), st.integers(1, 4)),                  # PULocationID
+    st.one_of(st.none(), st.sampled_from([0.0, 1.0, 1.5, 2.5])),  # passenger_count
+    st.one_of(st.none(), st.sampled_from([5.0, 5.25, -3.0])),  # fare_amount
+    st.one_of(st.none(), st.sampled_from([0.0, 1.1, 2.2])),   # tip_amount
+)
+
+
+@SETTINGS
+@given(st.lists(trip_values, min_size=1, max_size=80))
+def test_staging_dedup_matches_brute_force(spark, values):
+    from tests import rows
+    from farelake.plans import staging
+    base = rows.T0
+    built = [rows.green_row(VendorID=v, lpep_pickup_datetime=base + dt.timedelta(seconds=s),
+                            PULocationID=pu, passenger_count=pc, fare_amount=fa, tip_amount=tp)
+             for v, s, pu, pc, fa, tp in values]
+    picks = {}
+    for v, s, pu, pc, fa, tp in values:
+        key = (v, s)
+        typed = (pu, expected_round(pc), None if fa is None else Decimal(repr(fa)).normalize(),
+                 None if tp is None else Decimal(repr(tp)).normalize())
+        order = tuple(_nulls_last(x) for x in typed)
+        if key not in picks or order < picks[key][0]:
+            picks[key] = (order, typed)
+    expected = sorted(((k[0], k[1]) + p[1] for k, p in picks.items()), key=str)
+    for parts in (1, 5):
+        df = rows.green(spark, built).repartition(parts)
+        got = staging.stg_green_tripdata(df).select(
+            "vendorid", F.second("pickup_datetime"), "pickup_locationid", "passenger_count",
+            "fare_amount", "tip_amount").collect()
+        got = sorted((tuple(x.normalize() if isinstance(x, Decimal) else x for x in r)
+                      for r in got), key=str)
+        assert got == expected

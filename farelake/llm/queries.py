@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.line_dedup import drop_repeated_lines
+from farelake.llm.near_duplicates import near_duplicate_groups
 from farelake.llm.storage import read_table
 
 REPEATED_LINES_SQL = Path(__file__).with_name("repeated_lines.sql").read_text()
@@ -18,3 +19,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     out = drop_repeated_lines(read_table(spark, folder, "documents"))
     return out.select("doc_id", "n_lines", "n_dropped",
                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=85)

@@ -7,8 +7,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.decontamination import benchmark_matches
 from farelake.llm.line_dedup import drop_repeated_lines
 from farelake.llm.near_duplicates import near_duplicate_groups
+from farelake.llm.packing import pack_documents
 from farelake.llm.storage import read_table
 
 REPEATED_LINES_SQL = Path(__file__).with_name("repeated_lines.sql").read_text()
@@ -24,3 +26,16 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85% of their three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item and the place."""
+    return benchmark_matches(read_table(spark, folder, "documents"),
+                             read_table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens."""
+    pieces = pack_documents(read_table(spark, folder, "documents"))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")

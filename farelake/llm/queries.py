@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import benchmark_matches
+from farelake.llm.language import identify_language, language_model
 from farelake.llm.line_dedup import drop_repeated_lines
 from farelake.llm.near_duplicates import near_duplicate_groups
 from farelake.llm.packing import pack_documents
+from farelake.llm.quality import quality_model, score_quality
+from farelake.llm.samples import in_fold
 from farelake.llm.storage import read_table
+from farelake.llm.toxicity import score_toxicity, toxicity_model
 
 REPEATED_LINES_SQL = Path(__file__).with_name("repeated_lines.sql").read_text()
 
@@ -39,3 +43,32 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, folder, "documents"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    held_out = in_fold("doc_id", 4, 2)
+    model = language_model(docs.where(~held_out))
+    return identify_language(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from four fifths of the labels."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = in_fold("doc_id", 5, 0)
+    model = toxicity_model(docs, labels.where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from three quarters of the labels."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = in_fold("doc_id", 4, 2)
+    model = quality_model(docs, labels.where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))

@@ -37,18 +37,20 @@ def ngrams(data: np.ndarray) -> Iterator[np.ndarray]:
             yield ((total ^ (total >> np.uint64(29))) * PLACES[20] >> np.uint64(64 - BITS)).astype(np.int32)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of each text, joined, and the row of each."""
-    found, rows = [], []
-    for row, data, bounds in text_blocks(texts):
-        for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
+def _features(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct n-grams of each text."""
+    for _, data, bounds in text_blocks(texts):
+        for a, b in zip(bounds[:-1], bounds[1:]):
             grams = list(ngrams(data[a:b]))
-            if grams:
-                found.append(np.unique(np.concatenate(grams)))
-                rows.append(np.full(len(found[-1]), row + i))
-    if not found:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
-    return np.concatenate(found), np.concatenate(rows)
+            yield np.unique(np.concatenate(grams)) if grams else np.zeros(0, np.int32)
+
+
+def _counts(texts: pa.Array) -> np.ndarray:
+    """How many texts hold each n-gram."""
+    counts = np.zeros(1 << BITS)
+    for grams in _features(texts):
+        counts[grams] += 1
+    return counts
 
 
 @dataclass
@@ -86,17 +88,15 @@ def fit_toxicity(clean: pa.Array, toxic: pa.Array, toxic_share: float | None = N
     size = 1 << BITS
     if not len(clean) or not len(toxic):
         return ToxicityModel(np.zeros(size, np.float32), -1.0)
-    (a, a_rows), (b, b_rows) = _features(clean), _features(toxic)
     n, m = len(clean), len(toxic)
-    q, p = np.bincount(a, minlength=size) + 0.5, np.bincount(b, minlength=size) + 0.5
+    q, p = _counts(clean) + 0.5, _counts(toxic) + 0.5
     ratio = np.log(p / (m + 1)) - np.log(q / (n + 1))
     error = np.sqrt(1 / p - 1 / (m + 1) + 1 / q - 1 / (n + 1))
     chosen = (np.abs(ratio) >= least_z * error) & (p + q >= 4)
 
-    grams, rows = np.concatenate((a, b)), np.concatenate((a_rows, b_rows + n))
-    keep = chosen[grams]
     index = np.cumsum(chosen) - 1
-    grams, rows = index[grams[keep]], rows[keep]
+    known = [index[grams[chosen[grams]]] for texts in (clean, toxic) for grams in _features(texts)]
+    grams, rows = np.concatenate(known), np.repeat(np.arange(n + m), [len(k) for k in known])
     scale = ratio[chosen]
     label = np.repeat([0.0, 1.0], [n, m])
     share = toxic_share or m / (n + m)
@@ -118,7 +118,7 @@ def fit_toxicity(clean: pa.Array, toxic: pa.Array, toxic_share: float | None = N
     return ToxicityModel(weights, bias)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 4000) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Fit on up to ``per_class`` labelled documents of each kind.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values are left out.

@@ -15,6 +15,7 @@ from farelake.llm.packing import pack_documents
 from farelake.llm.quality import quality_model, score_quality
 from farelake.llm.samples import in_fold
 from farelake.llm.storage import read_table
+from farelake.llm.vector_search import nearest, quantised
 from farelake.llm.toxicity import score_toxicity, toxicity_model
 
 REPEATED_LINES_SQL = Path(__file__).with_name("repeated_lines.sql").read_text()
@@ -72,3 +73,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best inner products for every hundredth vector, against all vectors."""
+    vectors = quantised(read_table(spark, folder, "embeddings"))
+    return nearest(vectors, vectors.where("vec_id % 100 = 0"))

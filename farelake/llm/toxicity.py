@@ -118,7 +118,7 @@ def fit_toxicity(clean: pa.Array, toxic: pa.Array, toxic_share: float | None = N
     return ToxicityModel(weights, bias)
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
     """Fit on up to ``per_class`` labelled documents of each kind.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values are left out.

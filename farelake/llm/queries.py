@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farelake.llm.decontamination import benchmark_matches
 from farelake.llm.language import identify_language, language_model
 from farelake.llm.line_dedup import drop_repeated_lines
+from farelake.llm.main_text import extract_main_text, main_text_model
 from farelake.llm.near_duplicates import near_duplicate_groups
 from farelake.llm.packing import pack_documents
 from farelake.llm.quality import quality_model, score_quality
@@ -79,3 +80,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products for every hundredth vector, against all vectors."""
     vectors = quantised(read_table(spark, folder, "embeddings"))
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = read_table(spark, folder, "pages")
+    return extract_main_text(pages, main_text_model(pages)).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -6,8 +6,8 @@ similar documents into common buckets.  The work then stays near-linear in a
 bucket's size:
 
 1. Documents with equal shingle sets are one class; one document stands for it.
-2. Each document is compared with the first document of its buckets that looks
-   most like it, which joins most of a group in one step.
+2. Each bucket draws a leader, and each document is compared with the leaders that look
+   most like it, which joins most of a group in a step or two.
 3. Only buckets that still hold several components are searched for further
    pairs, across components, and every pair whose sketches allow the threshold
    is confirmed on the full sets.
@@ -30,6 +30,9 @@ from farelake.llm.text_bytes import text_blocks
 
 BAND_ROWS = 6
 SKETCH_BITS = 256
+# Times each document is compared with one drawn member of each of its buckets before the
+# buckets that still hold several components are searched in full.
+LEADER_ROUNDS = 2
 SET = ("n_shingles", "set_a", "set_b")
 
 
@@ -137,9 +140,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                    .withColumnRenamed("doc_id", "node"), folder, "nodes")
 
     rows = nodes.select("node", F.explode("buckets").alias("bucket"))
-    leaders = (rows.groupBy("bucket").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-               .where("leader < last").select("bucket", "leader"))
-    shared = stored(rows.join(leaders, "bucket"), folder, "shared-buckets")
+    several = (rows.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+               .where("low < high").select("bucket"))
+    shared = stored(rows.join(several, "bucket"), folder, "shared-buckets")
     members = shared.select("node").distinct()
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(members, "node")
     sets = stored(_full_sets(texts, words).where(F.size("shingles") > 0), folder, "sets")
@@ -148,18 +151,28 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     possible = _may_match(percent, bands * BAND_ROWS)
     apart = sum((F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i))))
                  for i in range(SKETCH_BITS // 64)), F.lit(0))
-    first = (shared.where("node <> leader").select("leader", "node").distinct()
-             .join(looks.alias("y"), "node")
-             .join(looks.withColumnRenamed("node", "leader").alias("x"), "leader")
-             .where(possible)
-             .groupBy(F.col("node").alias("b"))
-             .agg(F.min(F.struct(apart.alias("apart"), F.col("leader"))).alias("best"))
-             .select(F.col("best.leader").alias("a"), "b"))
-    links = stored(_confirmed(first, sets, percent), folder, "first-links")
-    joined = stored(connected_components(links, f"{folder}/first"), folder, "joined")
-
-    placed = (shared.join(joined, "node", "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    placed = shared.withColumn("component", F.col("node"))
+    links = None
+    for turn in range(LEADER_ROUNDS):
+        drawn = F.struct(F.xxhash64(F.lit(turn), "bucket", "node"), F.col("node").alias("node"),
+                         F.col("component").alias("component"))
+        leaders = (placed.groupBy("bucket").agg(F.min(drawn).alias("one"))
+                   .select("bucket", F.col("one.node").alias("leader"), F.col("one.component").alias("its")))
+        likely = (placed.join(leaders, "bucket").where("component <> its")
+                  .select("leader", "node").distinct()
+                  .join(looks.alias("y"), "node")
+                  .join(looks.withColumnRenamed("node", "leader").alias("x"), "leader")
+                  .where(possible)
+                  .groupBy("node").agg(F.sort_array(F.collect_list(
+                      F.struct(apart.alias("apart"), "leader"))).alias("best"))
+                  .select(F.explode(F.slice("best", 1, 3)).alias("one"), F.col("node").alias("b"))
+                  .select(F.col("one.leader").alias("a"), "b"))
+        found = _confirmed(likely, sets, percent)
+        links = stored(links.union(found) if links else found, folder, f"links-{turn}")
+        joined = stored(connected_components(links, f"{folder}/{turn}"), folder, f"joined-{turn}")
+        placed = (shared.join(joined, "node", "left")
+                  .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+
     open_buckets = (placed.groupBy("bucket")
                     .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low < high").select("bucket"))

@@ -20,8 +20,8 @@ def load_fact_months(spark: SparkSession, fact: DataFrame, table: str, database:
     """Load the fact rows of ``months`` ('yyyy-MM'; all months when None) into
     a stored table partitioned by pickup month.
 
-    Only the loaded months' partitions are replaced (dynamic partition
-    overwrite); other months stay, so reloading a month is idempotent.
+    Only the loaded months' partitions are replaced; other months stay, so
+    reloading a month is idempotent.  A listed month without rows ends up empty.
     """
     rows = _with_month(fact)
     if months is not None:
@@ -30,6 +30,14 @@ def load_fact_months(spark: SparkSession, fact: DataFrame, table: str, database:
     rows = rows.hint("rebalance", MONTH_COLUMN)
     if not spark.catalog.tableExists(f"{database}.{table}"):
         rows.write.partitionBy(MONTH_COLUMN).format("parquet").saveAsTable(full)
+    elif months is not None:
+        for month in months:
+            part = F.col(MONTH_COLUMN) == month
+            columns = [c for c in spark.table(full).columns if c != MONTH_COLUMN]
+            rows.filter(part).select(*columns).createOrReplaceTempView("month_to_load")
+            spark.sql(f"INSERT OVERWRITE {full} PARTITION ({MONTH_COLUMN} = '{month}') "
+                      "SELECT * FROM month_to_load")
+            spark.catalog.dropTempView("month_to_load")
     else:
         # insertInto takes the overwrite mode from the session, not from
         # writer options, so it is set for this statement only.

@@ -13,7 +13,7 @@ from farelake.operators.filters import drop_nulls
 from farelake.operators.projection import conform_schema
 from farelake.operators.union import union_by_name
 from farelake.schemas import FHV_SCHEMA
-from farelake.sources.csv import read_csv_inferred
+from farelake.sources.csv import files_by_header, read_csv_inferred
 
 MONTH_COLUMN = "file_month"
 _MONTH_IN_NAME = r"_tripdata_(\d{4}-\d{2})"
@@ -48,14 +48,22 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
 
 
 def csv_months_to_parquet(spark: SparkSession, csv_paths: Sequence[str], lake_root: str,
-                          service: str) -> str:
+                          service: str, declared: T.StructType | None = None) -> str:
     """Convert monthly CSV files to Parquet under ``{lake_root}/{service}``.
 
     All months are one job: types are inferred over every month, each row
     gets ``file_month`` from its file name and the output has one partition
-    per month; rerunning replaces the months written.
+    per month; rerunning replaces the months written.  A column without any
+    value has no type to infer and takes the one in ``declared``.
     """
-    df = read_csv_inferred(spark, csv_paths).withColumn(MONTH_COLUMN, month_of_source_file())
+    frames = []
+    for group in files_by_header(spark, csv_paths):
+        frames.append(read_csv_inferred(spark, group)
+                      .withColumn(MONTH_COLUMN, month_of_source_file()))
+    df = union_by_name(frames)
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    df = df.withColumns({f.name: F.col(f.name).cast(f.dataType)
+                         for f in (declared or T.StructType()).fields if f.name in text})
     target = f"{lake_root.rstrip('/')}/{service}"
     write_partitioned(df, target, [MONTH_COLUMN])
     return target
@@ -68,9 +76,12 @@ def fhv_csv_to_parquet(spark: SparkSession, csv_paths: Sequence[str], lake_root:
     Rows missing either location are dropped; the fixed seven-column schema
     is enforced (a missing column or a fractional location id fails).
     """
-    raw = spark.read.csv(list(csv_paths), header=True)
-    kept = drop_nulls(raw, ["PUlocationID", "DOlocationID"])
-    conformed = conform_schema(kept, FHV_SCHEMA).withColumn(MONTH_COLUMN, month_of_source_file())
+    frames = []
+    for group in files_by_header(spark, csv_paths):
+        kept = drop_nulls(spark.read.csv(group, header=True), ["PUlocationID", "DOlocationID"])
+        frames.append(conform_schema(kept, FHV_SCHEMA)
+                      .withColumn(MONTH_COLUMN, month_of_source_file()))
+    conformed = union_by_name(frames)
     target = f"{lake_root.rstrip('/')}/{service}"
     write_partitioned(conformed, target, [MONTH_COLUMN])
     return target

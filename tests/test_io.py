@@ -224,3 +224,18 @@ def test_row_index_on_csv_blocks(spark):
     expected += [(5 + j, 2, j) for j in range(7)]
     expected += [(12 + j, 9, j) for j in range(20000)]
     assert out == expected
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    """Made-up rows: the second file swaps the two columns."""
+    from pyspark.sql import types as T
+    from farelake.sources.csv import read_csv_inferred, read_csv_typed
+    (tmp_path / "a.csv").write_text("pickup,dropoff\n1,2\n")
+    (tmp_path / "b.csv").write_text("dropoff,pickup\n20,10\n")
+    (tmp_path / "c.csv").write_text("pickup\n3\n")
+    files = [str(tmp_path / n) for n in ("a.csv", "b.csv", "c.csv")]
+    schema = T.StructType([T.StructField("pickup", T.LongType()), T.StructField("dropoff", T.LongType())])
+    for df in (read_csv_typed(spark, files[:2], schema), read_csv_inferred(spark, files[:2])):
+        assert {(r.pickup, r.dropoff) for r in df.collect()} == {(1, 2), (10, 20)}
+    with pytest.raises(ValueError):
+        read_csv_typed(spark, files, schema)

@@ -46,16 +46,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(lpep_pickup_datetime)" in plan
 
 
-def test_narrow_inputs_are_spread_wide_ones_untouched(spark, sf001):
-    from farelake.operators.partitioning import spread_narrow_input
-    from farelake.sources.files import GREEN, read_table
-    cores = spark.sparkContext.defaultParallelism
-    narrow = read_table(spark, sf001, GREEN)
-    assert narrow.rdd.getNumPartitions() < cores
-    assert spread_narrow_input(narrow).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread_narrow_input(wide) is wide
-    assert "RoundRobinPartitioning" in plan_text(jobs.stg_green_tripdata(spark, sf001))
+def test_staging_does_not_deal_out_its_input(spark, sf001):
+    assert "RoundRobinPartitioning" not in plan_text(jobs.stg_green_tripdata(spark, sf001))
 
 
 def test_broadcast_only_within_the_row_bound(spark):

@@ -81,7 +81,8 @@ def fit_toxicity(clean: pa.Array, toxic: pa.Array, toxic_share: float | None = N
                  least_z: float = 5.0, penalty: float = 1.0, steps: int = 150) -> ToxicityModel:
     """Fit on clean and toxic texts.
 
-    ``least_z`` is how many standard errors a log-count ratio must differ from 0.
+    ``least_z`` is how many standard errors an n-gram's shares of the toxic and the clean
+    texts must lie apart.
     ``toxic_share`` is the share of toxic documents among all labelled ones, where the
     sample holds another.  Without examples of both kinds every score is 0.5 or less.
     """
@@ -91,8 +92,11 @@ def fit_toxicity(clean: pa.Array, toxic: pa.Array, toxic_share: float | None = N
     n, m = len(clean), len(toxic)
     q, p = _counts(clean) + 0.5, _counts(toxic) + 0.5
     ratio = np.log(p / (m + 1)) - np.log(q / (n + 1))
-    error = np.sqrt(1 / p - 1 / (m + 1) + 1 / q - 1 / (n + 1))
-    chosen = (np.abs(ratio) >= least_z * error) & (p + q >= 4)
+    pooled = (p + q) / (n + m + 2)
+    error = np.sqrt(pooled * (1 - pooled) * (1 / (n + 1) + 1 / (m + 1)))
+    chosen = (np.abs(p / (m + 1) - q / (n + 1)) >= least_z * error) & (p + q >= 4)
+    if not chosen.any():
+        return ToxicityModel(np.zeros(size, np.float32), -1.0)
 
     index = np.cumsum(chosen) - 1
     known = [index[grams[chosen[grams]]] for texts in (clean, toxic) for grams in _features(texts)]
@@ -104,14 +108,20 @@ def fit_toxicity(clean: pa.Array, toxic: pa.Array, toxic_share: float | None = N
 
     w, bias = np.zeros(len(scale)), float(np.log(share / (1 - share)))
     values = scale[grams]
-    reach = 0.25 * np.bincount(rows, values ** 2, n + m)
-    rate = 1 / (float((weight * reach).sum()) / 8 + penalty)
+    probe = np.ones(len(scale))
+    steepest = 1e-9  # greatest curvature of the loss, by power iteration
+    for _ in range(20):
+        reach = np.bincount(rows, probe[grams] * values, n + m)
+        probe = np.bincount(grams, (weight * reach)[rows] * values, len(scale))
+        steepest = max(float(np.sqrt((probe ** 2).sum())), 1e-9)
+        probe /= steepest
+    rate = 0.5 / (0.25 * steepest + penalty)
     momentum, previous = w.copy(), w.copy()
     for step in range(steps):
         margin = np.bincount(rows, momentum[grams] * values, n + m) + bias
         slope = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - label)
         w = momentum - rate * (np.bincount(grams, slope[rows] * values, len(scale)) + penalty * momentum)
-        bias -= 4 * slope.sum() / weight.sum()
+        bias -= 2 * slope.sum() / weight.sum()
         momentum, previous = w + step / (step + 3) * (w - previous), w
     weights = np.zeros(size, np.float32)
     weights[chosen] = w * scale

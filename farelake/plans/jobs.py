@@ -27,6 +27,7 @@ from farelake.plans import (
     marts,
     quality_checks,
     staging,
+    traffic,
     warehouse,
 )
 from farelake.schemas import SOURCE_TO_FILE_NAMES
@@ -89,6 +90,17 @@ def dm_monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return marts.dm_monthly_zone_revenue(fact_trips(spark, folder))
 
 
+def dm_monthly_fhv_zone_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly for-hire trips and shared-ride share per pickup zone and base."""
+    return traffic.dm_monthly_fhv_zone_trips(fact_trips_fhv(spark, folder))
+
+
+def dm_monthly_service_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each service's share of a pickup borough's trips, month by month."""
+    return traffic.dm_monthly_service_share(
+        traffic.all_services(fact_trips(spark, folder), fact_trips_fhv(spark, folder)))
+
+
 # ---- cleaning ---------------------------------------------------------------
 
 def clean_green_trips(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,6 +142,17 @@ def zero_fare_count(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.zero_fare_count(read_table(spark, folder, GREEN))
 
 
+def route_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and slow travel times between zones, per service."""
+    return traffic.route_travel_times(
+        traffic.all_services(fact_trips(spark, folder), fact_trips_fhv(spark, folder)))
+
+
+def fhv_base_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows and distinct pickup times per dispatching base."""
+    return traffic.fhv_base_daily_trips(read_table(spark, folder, FHV))
+
+
 def join_two_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Green trips with borough and zone at both ends, Unknown zones kept."""
     return joins.join_two_roles(read_table(spark, folder, GREEN),

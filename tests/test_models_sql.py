@@ -11,7 +11,8 @@ from tests.sql_compare import assert_matches
 CASES = [
     "stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata",
     "staging_test_run_limit", "dim_zones", "fact_trips", "fact_trips_fhv",
-    "dm_monthly_zone_revenue", "clean_green_trips", "repair_epoch_trips",
+    "dm_monthly_zone_revenue", "dm_monthly_fhv_zone_trips", "dm_monthly_service_share",
+    "fhv_base_daily_trips", "route_travel_times", "clean_green_trips", "repair_epoch_trips",
 ]
 
 

@@ -5,12 +5,10 @@ from farelake.functions.casts import (
     parse_timestamp,
     round_numeric,
     safe_cast_integer,
-    safe_cast_text,
     strict_whole_long,
 )
 from farelake.functions.codes import (
     ACCEPTED_PAYMENT_TYPES,
-    coalesce_default,
     payment_type_description,
     string_replace,
 )
@@ -19,15 +17,14 @@ from farelake.functions.temporal import (
     duration_minutes,
     epoch_nanos_to_timestamp,
     extract_year,
-    timestamp_text,
     to_date,
     trunc_month,
 )
 
 __all__ = [
-    "ACCEPTED_PAYMENT_TYPES", "cast_numeric", "coalesce_default", "duration_minutes",
+    "ACCEPTED_PAYMENT_TYPES", "cast_numeric", "duration_minutes",
     "epoch_nanos_to_timestamp", "extract_year", "parse_timestamp",
-    "payment_type_description", "round_numeric", "safe_cast_integer", "safe_cast_text",
-    "strict_whole_long", "string_replace", "surrogate_key", "timestamp_text", "to_date",
+    "payment_type_description", "round_numeric", "safe_cast_integer",
+    "strict_whole_long", "string_replace", "surrogate_key", "to_date",
     "trunc_month",
 ]

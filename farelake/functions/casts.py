@@ -29,11 +29,6 @@ def safe_cast_integer(col: Column, source_type: T.DataType) -> Column:
     return col.try_cast("long")
 
 
-def safe_cast_text(col: Column) -> Column:
-    """Cast any value to its text form."""
-    return col.cast("string")
-
-
 def cast_numeric(col: Column) -> Column:
     """Cast to the exact decimal used for money and distance.
 

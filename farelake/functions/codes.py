@@ -30,11 +30,6 @@ def payment_type_description(code: Column) -> Column:
     return expr.otherwise(F.lit(PAYMENT_TYPE_OTHER))
 
 
-def coalesce_default(col: Column, default) -> Column:
-    """Replace a missing value by a default."""
-    return F.coalesce(col, F.lit(default))
-
-
 def string_replace(col: Column, search: str, replacement: str) -> Column:
     """Replace every case-sensitive occurrence of ``search``."""
     return F.replace(col, F.lit(search), F.lit(replacement))

@@ -41,8 +41,3 @@ def trunc_month(ts: Column) -> Column:
 def extract_year(ts: Column) -> Column:
     """Calendar year as a 64-bit integer."""
     return F.year(ts).cast("long")
-
-
-def timestamp_text(ts: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' with a fraction only when it is not zero."""
-    return ts.cast(T.TimestampNTZType()).cast("string")

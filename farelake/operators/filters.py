@@ -30,44 +30,11 @@ def filter_nonzero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.filter(cond)
 
 
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Keep rows where every named column equals its value (nulls never match)."""
-    cond = F.lit(True)
-    for c, v in values.items():
-        cond = cond & (F.col(c) == F.lit(v))
-    return df.filter(cond)
-
-
-def filter_not_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """SQL inequality: keeps rows whose value differs; nulls are dropped."""
-    return df.filter(F.col(column) != F.lit(value))
-
-
 def on_date(ts: Column, day) -> Column:
     """Predicate: a timestamp falls on a calendar day."""
     return F.to_date(ts) == _date(day)
 
 
-def filter_on_date(df: DataFrame, ts_column: str, day) -> DataFrame:
-    """Keep rows whose timestamp falls on ``day``."""
-    return df.filter(on_date(F.col(ts_column), day))
-
-
 def in_date_range(date_or_ts: Column, start, end) -> Column:
     """Predicate: a date (or the date of a timestamp) lies in [start, end]."""
     return F.to_date(date_or_ts).between(_date(start), _date(end))
-
-
-def filter_date_range(df: DataFrame, start, end, *, date_column: str | None = None,
-                      ts_column: str | None = None) -> DataFrame:
-    """Keep a range of days, both ends included.
-
-    On a table partitioned by a date column, pass ``date_column`` so the
-    filter prunes partitions; otherwise the date of ``ts_column`` is used
-    (Catalyst still pushes it into the Parquet scan as a timestamp range).
-    """
-    if date_column is not None:
-        return df.filter(F.col(date_column).between(_date(start), _date(end)))
-    if ts_column is None:
-        raise ValueError("give date_column or ts_column")
-    return df.filter(in_date_range(F.col(ts_column), start, end))

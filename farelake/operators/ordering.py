@@ -13,11 +13,6 @@ def preview_limit(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-def sort_desc(df: DataFrame, column: str, *ties: str) -> DataFrame:
-    """Whole result sorted by ``column`` descending, then ``ties`` ascending."""
-    return df.orderBy(F.col(column).desc(), *[F.col(c).asc() for c in ties])
-
-
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows by a total order (a TakeOrderedAndProject plan)."""
     return df.orderBy(*order).limit(k)

@@ -11,22 +11,12 @@ from pyspark.sql import types as T
 from farelake.functions.casts import whole_or_fail
 
 
-def project_except(df: DataFrame, *columns: str) -> DataFrame:
-    """All columns but the named ones."""
-    return df.drop(*columns)
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by an explicit map; the order of columns is kept."""
     present = {k: v for k, v in mapping.items() if k in df.columns}
     return df.withColumnsRenamed(present)
 
 
-def constant_columns(df: DataFrame, values: Mapping[str, tuple]) -> DataFrame:
-    """Add constant columns given as ``name -> (value, type)``."""
-    return df.withColumns({name: F.lit(v).cast(t) for name, (v, t) in values.items()})
-
-
 def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select, order and cast columns to a fixed schema.
 

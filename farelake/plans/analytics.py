@@ -127,7 +127,7 @@ def pickup_locations_in_range(trips: DataFrame, start=DEFAULT_LOCATION_RANGE[0],
 def count_distinct_pickup_locations(trips: DataFrame, year: int = 2022,
                                     ts_column: str = GREEN_PICKUP) -> DataFrame:
     """Exact number of distinct non-null pickup ids among one year's trips."""
-    return (trips.filter(F.year(ts_column) == year)
+    return (trips.filter(in_date_range(F.col(ts_column), f"{year}-01-01", f"{year}-12-31"))
                  .agg(F.count_distinct("PULocationID").alias("locations")))
 
 

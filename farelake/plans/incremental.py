@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.plans import core, staging
 from farelake.schemas import FACT_TRIP_COLUMNS
 from farelake.tables.catalog import qualified
 
@@ -15,6 +18,29 @@ def _with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH_COLUMN, F.date_format("pickup_datetime", "yyyy-MM"))
 
 
+def _picked_up_in(trips: DataFrame, column: str, months: list[str]) -> DataFrame:
+    kind = trips.schema[column].dataType
+    inside = F.lit(False)
+    for month in months:
+        first = date.fromisoformat(f"{month}-01")
+        after = (first + timedelta(days=31)).replace(day=1)
+        inside |= ((F.col(column) >= F.lit(str(first)).cast(kind))
+                   & (F.col(column) < F.lit(str(after)).cast(kind)))
+    return trips.filter(inside)
+
+
+def fact_of_months(green: DataFrame, yellow: DataFrame, zones: DataFrame,
+                   months: list[str]) -> DataFrame:
+    """The trip fact of some pickup months ('yyyy-MM'), from raw green and yellow trips.
+
+    Trips repeat only within one pickup time, so other months are left out in
+    the scan, before staging.
+    """
+    return core.fact_trips(
+        staging.stg_green_tripdata(_picked_up_in(green, "lpep_pickup_datetime", months)),
+        staging.stg_yellow_tripdata(_picked_up_in(yellow, "pickup_datetime", months)), zones)
+
+
 def load_fact_months(spark: SparkSession, fact: DataFrame, table: str, database: str,
                      months: list[str] | None = None) -> DataFrame:
     """Load the fact rows of ``months`` ('yyyy-MM'; all months when None) into

@@ -240,91 +240,104 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- stored layouts and the catalog -------------------------------------------
 
-def _yellow_layouts(spark: SparkSession, folder: str, rebuild: bool = False):
-    database = catalog.use_database(spark)
-    return warehouse.yellow_layouts(spark, table_path(folder, YELLOW_EPOCH), database, rebuild)
+def _yellow_layouts(spark: SparkSession, folder: str, *only: str, rebuild: bool = False):
+    source = table_path(folder, YELLOW_EPOCH)
+    return warehouse.yellow_layouts(spark, source, catalog.source_database(spark, source), rebuild,
+                                    only)
 
 
 def yellow_warehouse_layouts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the yellow layouts; returns the partitioned table's trip rows."""
-    layouts = _yellow_layouts(spark, folder, rebuild=True)
+    layouts = _yellow_layouts(spark, folder, *warehouse.ALL_LAYOUTS, rebuild=True)
     return layouts.table(spark, "partitioned").drop(layouts.date_column)
 
 
 def external_table_row_count(spark: SparkSession, folder: str) -> DataFrame:
-    """Row count of the table over the yellow lake file (equal to its stored copy)."""
-    layouts = _yellow_layouts(spark, folder)
+    """Row count of the table over the yellow lake file and of its stored copy."""
+    layouts = _yellow_layouts(spark, folder, "plain")
     external = spark.table(catalog.qualified(layouts.database, warehouse.YELLOW_EXTERNAL))
-    return aggregates.count_rows(external, "rows")
+    return layouts_mod.agreed([aggregates.count_rows(t, "rows")
+                               for t in (external, layouts.table(spark, "plain"))])
 
 
 def vendors_in_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct yellow vendors in the default range, on the partitioned table
-    (reading only the asked days)."""
-    layouts = _yellow_layouts(spark, folder)
-    return analytics.vendors_in_range(layouts.table(spark, "partitioned"),
-                                      date_column=layouts.date_column)
+    """Distinct yellow vendors in the default range, asked of the plain and the
+    partitioned table (the latter reads only the asked days)."""
+    layouts = _yellow_layouts(spark, folder, "plain", "partitioned")
+    return layouts_mod.agreed([
+        analytics.vendors_in_range(layouts.table(spark, "plain")),
+        analytics.vendors_in_range(layouts.table(spark, "partitioned"),
+                                   date_column=layouts.date_column)])
 
 
 def vendor_trips_in_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Vendor 1's yellow trips in the default range, on the clustered table."""
-    layouts = _yellow_layouts(spark, folder)
-    return analytics.vendor_trips_in_range(layouts.table(spark, "clustered"),
-                                           date_column=layouts.date_column)
+    """Vendor 1's yellow trips in the default range, asked of the partitioned
+    and the clustered table."""
+    layouts = _yellow_layouts(spark, folder, "partitioned", "clustered")
+    return layouts_mod.agreed([
+        analytics.vendor_trips_in_range(layouts.table(spark, kind), date_column=layouts.date_column)
+        for kind in ("partitioned", "clustered")])
 
 
 def partition_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per date partition of the partitioned yellow table."""
-    layouts = _yellow_layouts(spark, folder)
+    layouts = _yellow_layouts(spark, folder, "partitioned")
     return catalog.partition_row_counts(layouts.table(spark, "partitioned"),
                                         layouts.partitioned, layouts.date_column)
 
 
 def distinct_pickup_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Pickup dates present in the partitioned yellow table."""
-    layouts = _yellow_layouts(spark, folder)
+    layouts = _yellow_layouts(spark, folder, "partitioned")
     table = layouts.table(spark, "partitioned")
     return aggregates.distinct_values(table, table[layouts.date_column], "partition_date")
 
 
 def table_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Kind and partitioning of the yellow tables (the dropped view is absent)."""
-    layouts = _yellow_layouts(spark, folder)
+    layouts = _yellow_layouts(spark, folder, *warehouse.ALL_LAYOUTS)
     names = [warehouse.YELLOW_EXTERNAL, layouts.plain, layouts.partitioned,
              layouts.clustered, warehouse.YELLOW_REPAIR_VIEW]
     return catalog.table_catalog(spark, names, layouts.database)
 
 
-def _green_layouts(spark: SparkSession, folder: str):
-    database = catalog.use_database(spark)
-    return warehouse.green_layouts(spark, table_path(folder, GREEN), database, rebuild=False)
+def _green_layouts(spark: SparkSession, folder: str, *only: str):
+    source = table_path(folder, GREEN)
+    return warehouse.green_layouts(spark, source, catalog.source_database(spark, source), False,
+                                   only)
 
 
 def pickup_locations_in_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct green pickup ids in the default June range, on the table
-    partitioned by date and clustered by pickup location."""
-    layouts = _green_layouts(spark, folder)
-    return analytics.pickup_locations_in_range(layouts.table(spark, "clustered"),
-                                               date_column=layouts.date_column)
+    """Distinct green pickup ids in the default June range, asked of the plain
+    table and of the one partitioned by date and clustered by pickup location."""
+    layouts = _green_layouts(spark, folder, "plain", "clustered")
+    return layouts_mod.agreed([
+        analytics.pickup_locations_in_range(layouts.table(spark, "plain")),
+        analytics.pickup_locations_in_range(layouts.table(spark, "clustered"),
+                                            date_column=layouts.date_column)])
 
 
 def count_distinct_pickup_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct green pickup ids of 2022, on the stored plain table."""
-    layouts = _green_layouts(spark, folder)
-    return analytics.count_distinct_pickup_locations(layouts.table(spark, "plain"))
+    """Distinct green pickup ids of 2022, asked of the files and of their stored copy."""
+    layouts = _green_layouts(spark, folder, "plain")
+    external = spark.table(catalog.qualified(layouts.database, warehouse.GREEN_EXTERNAL))
+    return layouts_mod.agreed([analytics.count_distinct_pickup_locations(t)
+                               for t in (external, layouts.table(spark, "plain"))])
 
 
 def column_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns of the green trips stored as a table."""
-    database = catalog.use_database(spark)
-    catalog.ctas_replace(read_table(spark, folder, GREEN), "green_tripdata", database)
+    """Columns of the table over the green trip files."""
+    source = table_path(folder, GREEN)
+    database = catalog.source_database(spark, source)
+    catalog.external_table(spark, "green_tripdata", source, database=database)
     return catalog.column_catalog(spark, "green_tripdata", database)
 
 
 def rename_table_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Yellow source table stored again with its seven columns under file names."""
-    database = catalog.use_database(spark)
-    catalog.ctas_replace(read_table(spark, folder, YELLOW), "yellow_tripdata", database)
+    source = table_path(folder, YELLOW)
+    database = catalog.source_database(spark, source)
+    catalog.external_table(spark, "yellow_tripdata", source, database=database)
     return catalog.rename_table_columns(spark, "yellow_tripdata", "yellow_tripdata_file_names",
                                         SOURCE_TO_FILE_NAMES, database)
 
@@ -346,17 +359,17 @@ def warehouse_source_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_trips_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the trip fact month by month into a stored table, then load the
-    earliest month again; the stored rows equal the fact."""
-    database = catalog.use_database(spark)
-    table = "fact_trips_by_month"
-    fact = cut_lineage(fact_trips(spark, folder))
-    if spark.catalog.tableExists(f"{database}.{table}"):
-        spark.sql(f"DROP TABLE {catalog.qualified(database, table)}")
-    incremental.load_fact_months(spark, fact, table, database)
-    first = (fact.select(F.date_format(F.min("pickup_datetime"), "yyyy-MM").alias("m")).first())
-    months = [first.m] if first and first.m else []
-    return incremental.load_fact_months(spark, fact, table, database, months)
+    """Load the trip fact into a new table partitioned by pickup month, then load
+    the earliest month again from that month's trips; the stored rows equal the fact."""
+    database = catalog.use_database(spark, f"trips_by_month_{uuid.uuid4().hex[:8]}")
+    table = "fact_trips"
+    stored = incremental.load_fact_months(spark, fact_trips(spark, folder), table, database)
+    first = stored.select(F.date_format(F.min("pickup_datetime"), "yyyy-MM")).first()[0]
+    months = [first] if first else []
+    again = incremental.fact_of_months(read_table(spark, folder, GREEN),
+                                       read_table(spark, folder, YELLOW),
+                                       dim_zones(spark, folder), months)
+    return incremental.load_fact_months(spark, again, table, database, months)
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,7 +393,7 @@ def parquet_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 def frame_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned green trips sent through a SQL select into a warehouse table."""
-    database = catalog.use_database(spark)
+    database = catalog.source_database(spark, table_path(folder, GREEN))
     return warehouse_sink.frame_to_table(clean_green_trips(spark, folder),
                                          "green_trips_cleaned", database)
 
@@ -388,8 +401,8 @@ def frame_to_table(spark: SparkSession, folder: str) -> DataFrame:
 def layout_scan_savings(spark: SparkSession, folder: str) -> DataFrame:
     """Files and bytes the vendor and location questions read on the plain,
     partitioned and clustered layouts (see ``layouts.scan_footprint``)."""
-    y = _yellow_layouts(spark, folder)
-    g = _green_layouts(spark, folder)
+    y = _yellow_layouts(spark, folder, *warehouse.ALL_LAYOUTS)
+    g = _green_layouts(spark, folder, "plain", "clustered")
     v_start, v_end = analytics.DEFAULT_VENDOR_RANGE
     l_start, l_end = analytics.DEFAULT_LOCATION_RANGE
     vendor_days = in_date_range(F.col("tpep_pickup_datetime"), v_start, v_end)

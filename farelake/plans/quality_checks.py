@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,12 +44,10 @@ def declared_test_report(stg_green: DataFrame, stg_yellow: DataFrame, seed: Data
 def staged_location_orphans(stg: DataFrame, seed: DataFrame) -> DataFrame:
     """Staged trips whose pickup or dropoff id is not in the seed (nulls pass):
     column_name, locationid, tripid."""
-    parts = []
-    for column in ("pickup_locationid", "dropoff_locationid"):
-        bad = quality.check_relationships(stg, column, seed, "locationid")
-        parts.append(bad.select(F.lit(column).alias("column_name"),
-                                F.col(column).alias("locationid"), "tripid"))
-    return reduce(DataFrame.unionByName, parts)
+    ids = stg.select("tripid", "pickup_locationid", "dropoff_locationid").unpivot(
+        "tripid", ["pickup_locationid", "dropoff_locationid"], "column_name", "locationid")
+    return (quality.check_relationships(ids, "locationid", seed, "locationid")
+            .select("column_name", "locationid", "tripid"))
 
 
 def forbidden_zero_counts(green: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.operators.quality import enforce
 from farelake.plans import cleaning, core, marts, quality_checks, staging
+from farelake.session import cut_lineage
 from farelake.sources.files import FHV, GREEN, YELLOW, ZONES, read_table
 from farelake.tables import catalog
 from farelake.tables.layouts import Layouts, store_layouts
@@ -23,42 +24,48 @@ GREEN_BASE = "green_tripdata"
 TEST_RESULTS = "data_test_results"
 
 
-def yellow_layouts(spark: SparkSession, epoch_path: str, database: str,
-                   rebuild: bool = True) -> Layouts:
+ALL_LAYOUTS = ("plain", "partitioned", "clustered")
+
+
+def _to_store(spark: SparkSession, names: Layouts, only: Sequence[str], source: str,
+              rebuild: bool) -> dict[str, bool]:
+    return {kind: kind in only and (rebuild or not catalog.built_from(
+        spark, names.database, [getattr(names, kind)], source)) for kind in ALL_LAYOUTS}
+
+
+def yellow_layouts(spark: SparkSession, epoch_path: str, database: str, rebuild: bool = True,
+                   only: Sequence[str] = ALL_LAYOUTS) -> Layouts:
     """Register the yellow epoch lake file, repair it through a view, store the
     plain, date-partitioned and partitioned-clustered (by vendor) tables,
     then drop the view.  The external table reads the file in place.
 
-    With ``rebuild=False`` layouts already stored from the same file are
-    reused, so questions asked of them do not rewrite the tables.
+    ``only`` names the layouts needed.  With ``rebuild=False`` those already
+    stored from the same path in ``database`` are reused.
     """
     names = Layouts(database, f"{YELLOW_BASE}_plain", f"{YELLOW_BASE}_partitioned",
                     f"{YELLOW_BASE}_partitioned_clustered")
-    tables = [YELLOW_EXTERNAL, names.plain, names.partitioned, names.clustered]
-    if not rebuild and catalog.built_from(spark, database, tables, epoch_path):
-        return names
+    store = _to_store(spark, names, only, epoch_path, rebuild)
     external = catalog.external_table(spark, YELLOW_EXTERNAL, epoch_path, database=database)
     view = catalog.create_view(cleaning.repair_epoch_trips(external), YELLOW_REPAIR_VIEW)
-    layouts = store_layouts(view, YELLOW_BASE, "tpep_pickup_datetime", "VendorID", database)
+    store_layouts(view, YELLOW_BASE, "tpep_pickup_datetime", "VendorID", database, **store)
     catalog.drop_view(spark, YELLOW_REPAIR_VIEW)
-    catalog.mark_built_from(spark, database, tables, epoch_path)
-    return layouts
+    catalog.mark_built_from(spark, database, [getattr(names, k) for k in ALL_LAYOUTS if store[k]],
+                            epoch_path)
+    return names
 
 
-def green_layouts(spark: SparkSession, files: str, database: str,
-                  rebuild: bool = True) -> Layouts:
+def green_layouts(spark: SparkSession, files: str, database: str, rebuild: bool = True,
+                  only: Sequence[str] = ("plain", "clustered")) -> Layouts:
     """Register green Parquet files (a path or wildcard) as an external table and
     store a plain table and one partitioned by pickup date and clustered by
-    pickup location.  ``rebuild=False`` reuses layouts stored from ``files``."""
+    pickup location.  ``only`` and ``rebuild`` are those of :func:`yellow_layouts`."""
     names = Layouts(database, f"{GREEN_BASE}_plain", None, f"{GREEN_BASE}_partitioned_clustered")
-    tables = [GREEN_EXTERNAL, names.plain, names.clustered]
-    if not rebuild and catalog.built_from(spark, database, tables, files):
-        return names
+    store = _to_store(spark, names, only, files, rebuild)
     external = catalog.external_table(spark, GREEN_EXTERNAL, files, database=database)
-    layouts = store_layouts(external, GREEN_BASE, "lpep_pickup_datetime", "PULocationID",
-                            database, partitioned=False)
-    catalog.mark_built_from(spark, database, tables, files)
-    return layouts
+    store_layouts(external, GREEN_BASE, "lpep_pickup_datetime", "PULocationID", database, **store)
+    catalog.mark_built_from(spark, database, [getattr(names, k) for k in ALL_LAYOUTS if store[k]],
+                            files)
+    return names
 
 
 def warehouse_build(spark: SparkSession, folder: str, database: str,
@@ -72,10 +79,8 @@ def warehouse_build(spark: SparkSession, folder: str, database: str,
     results are stored; 'warn' failures are only logged.  Returns the mart.
     """
     seed = catalog.ctas_replace(read_table(spark, folder, ZONES), ZONES, database)
-    stg_green = staging.stg_green_tripdata(read_table(spark, folder, GREEN)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    stg_yellow = staging.stg_yellow_tripdata(read_table(spark, folder, YELLOW)) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    stg_green = cut_lineage(staging.stg_green_tripdata(read_table(spark, folder, GREEN)))
+    stg_yellow = cut_lineage(staging.stg_yellow_tripdata(read_table(spark, folder, YELLOW)))
     stg_fhv = staging.stg_fhv_tripdata(read_table(spark, folder, FHV))
     catalog.materialize(stg_green, "stg_green_tripdata", "view")
     catalog.materialize(stg_yellow, "stg_yellow_tripdata", "view")
@@ -89,8 +94,6 @@ def warehouse_build(spark: SparkSession, folder: str, database: str,
     report = catalog.ctas_replace(
         quality_checks.declared_test_report(stg_green, stg_yellow, seed, mart),
         TEST_RESULTS, database)
-    stg_green.unpersist()
-    stg_yellow.unpersist()
     if fail_on_error:
         enforce(report)
     return mart

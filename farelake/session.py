@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution (partition
 # coalescing, skew-join splitting), zone-less timestamps, no web UI, and a
@@ -52,25 +52,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.checkpoint`` at the shared folder if it is unset."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{shared_root(spark)}/rdd-checkpoints")
-    return sc.getCheckpointDir()
-
-
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/farelake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
 
-    Used where one expensive intermediate result feeds several outputs, so
-    it is computed once and a lost executor does not recompute the whole
-    plan.
+    Used where one expensive intermediate result feeds several outputs: it is
+    computed once, later reads take only the columns they need, and a lost
+    executor does not recompute the whole plan.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

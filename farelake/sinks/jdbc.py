@@ -26,17 +26,6 @@ def replace_table(df: DataFrame, url: str, table: str,
        .save())
 
 
-def append_rows(df: DataFrame, url: str, table: str,
-                properties: Mapping[str, str] | None = None,
-                batch_rows: int = DEFAULT_BATCH_ROWS) -> None:
-    """Append ``df``'s rows to ``table`` in batches."""
-    (df.write.format("jdbc").mode("append")
-       .option("url", url).option("dbtable", table)
-       .option("batchsize", str(batch_rows))
-       .options(**dict(properties or {}))
-       .save())
-
-
 def csv_to_jdbc(spark, csv_paths, url: str, table: str,
                 properties: Mapping[str, str] | None = None,
                 batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:

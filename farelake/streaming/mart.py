@@ -18,8 +18,8 @@ def revenue_mart_stream(spark: SparkSession, fact_folder: str, fact_schema: T.St
     Sums and counts per (zone, month, service) are kept in checkpointed
     state without a watermark, so late rows for earlier months still update
     their month.  Each micro-batch writes the complete, finished mart under
-    ``{mart_folder}/batch_id={n}``; a replayed batch rewrites only its own
-    folder, so a restart resumes from the checkpoint and gives the same
+    ``{mart_folder}/marts/batch_id={n}`` and then notes ``n`` under
+    ``completed``; a replayed batch rewrites only its own folders, so a restart resumes from the checkpoint and gives the same
     result.  The mart has one row per key, so its size follows the zones and
     months, not the trips.  ``current_mart`` reads the latest snapshot.
     """
@@ -28,7 +28,10 @@ def revenue_mart_stream(spark: SparkSession, fact_folder: str, fact_schema: T.St
     partials = stream.groupBy(*mart_keys(stream)).agg(*mart_partials())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        mart_finish(batch).write.mode("overwrite").parquet(f"{mart_folder}/batch_id={batch_id}")
+        name = f"batch_id={batch_id}"
+        mart_finish(batch).write.mode("overwrite").parquet(f"{mart_folder}/marts/{name}")
+        (batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1)
+         .write.mode("overwrite").parquet(f"{mart_folder}/completed/{name}"))
 
     writer = (partials.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -37,8 +40,6 @@ def revenue_mart_stream(spark: SparkSession, fact_folder: str, fact_schema: T.St
 
 
 def current_mart(spark: SparkSession, mart_folder: str) -> DataFrame:
-    """The mart as of the latest completed micro-batch."""
-    snapshots = spark.read.parquet(mart_folder)
-    latest = snapshots.agg(F.max("batch_id").alias("_latest"))  # a single row
-    return (snapshots.join(F.broadcast(latest), F.col("batch_id") == F.col("_latest"))
-                     .select(*MART_COLUMNS))
+    """The mart as of the latest completed micro-batch; no other one is read."""
+    latest = spark.read.parquet(f"{mart_folder}/completed").agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{mart_folder}/marts/batch_id={latest}").select(*MART_COLUMNS)

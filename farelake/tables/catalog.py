@@ -26,6 +26,23 @@ def use_database(spark: SparkSession, name: str = DEFAULT_DATABASE,
     return name
 
 
+def files_version(spark: SparkSession, source: str) -> str:
+    """A short name for the files at ``source`` (a path or wildcard) as they are now.
+
+    It changes when a file is added, removed or replaced.  Only file names,
+    sizes and modification times are read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(source)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    found = files.agg(F.hex(F.bit_xor("file")).alias("files"), F.count("file").alias("n")).first()
+    return f"{found.files}_{found.n}".lower()
+
+
+def source_database(spark: SparkSession, source: str) -> str:
+    """The database for tables derived from the files at ``source`` as they are now."""
+    return use_database(spark, f"{DEFAULT_DATABASE}_{files_version(spark, source)}")
+
+
 def qualified(database: str | None, table: str) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
@@ -90,15 +107,17 @@ def ctas_replace(df: DataFrame, name: str, database: str | None = None,
 
     With ``partition_by`` there is one directory per value; rows are first
     rebalanced on it (adaptive execution splits a hot value over several
-    files and merges small ones).  ``cluster_by`` sorts rows inside each
-    file so Parquet min/max statistics let readers skip row groups.
+    files and merges small ones).  With ``cluster_by`` they are dealt by
+    ranges of both instead and sorted, so each file holds a narrow range of
+    keys and its min/max statistics let readers skip it.
     """
     full = qualified(database, name)
     out = df
-    if partition_by:
-        out = out.hint("rebalance", *partition_by)
     if cluster_by:
-        out = out.sortWithinPartitions(*partition_by, *cluster_by)
+        order = [*partition_by, *cluster_by]
+        out = out.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif partition_by:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -115,9 +134,13 @@ def ctas_partitioned(df: DataFrame, name: str, ts_column: str, date_column: str,
 
 def ctas_clustered(df: DataFrame, name: str, ts_column: str, date_column: str,
                    cluster_column: str, database: str | None = None) -> DataFrame:
-    """As ``ctas_partitioned``, with rows ordered by ``cluster_column`` in each day."""
+    """As ``ctas_partitioned``, with rows ordered by ``cluster_column`` in each day.
+
+    Rows of one key are further ordered by time, so a key with most of a day's
+    rows is dealt over several tasks.
+    """
     return ctas_replace(df.withColumn(date_column, F.to_date(ts_column)), name, database,
-                        partition_by=[date_column], cluster_by=[cluster_column])
+                        partition_by=[date_column], cluster_by=[cluster_column, ts_column])
 
 
 def insert_append(df: DataFrame, name: str, database: str | None = None) -> None:

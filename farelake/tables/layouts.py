@@ -8,11 +8,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.union import union_all
 from farelake.tables import catalog
 
 DATE_COLUMN = "pickup_date"
@@ -51,6 +53,20 @@ def store_layouts(df: DataFrame, base_name: str, ts_column: str, cluster_column:
                    date_column)
 
 
+def agreed(answers: Sequence[DataFrame]) -> DataFrame:
+    """The answer that several layouts give to one question, each row once.
+
+    Every answer must hold each of its rows once.  Reading the result fails if
+    a row is missing from any answer.
+    """
+    rows = union_all(answers)
+    found = F.count(F.lit(1))
+    return (rows.groupBy(*rows.columns).agg(found.alias("_layouts"))
+            .where(F.when(F.col("_layouts") == len(answers), True).otherwise(
+                F.raise_error(F.lit("the layouts give different answers"))))
+            .drop("_layouts"))
+
+
 def scan_footprint(table: DataFrame, question: str, layout: str, table_name: str,
                    scan_filter, match_filter) -> DataFrame:
     """Files and bytes a question reads from one layout.

@@ -19,17 +19,18 @@ from farelake.plans import cleaning, jobs, staging
 from farelake.schemas import FHV_SCHEMA, GREEN_FILE_COLUMNS, GREEN_FILE_SCHEMA
 from farelake.sinks import lake
 from farelake.sources import csv as csv_source
-from farelake.sources.files import FHV, GREEN, read_table, table_path
+from farelake.sources.files import FHV, GREEN, YELLOW, YELLOW_EPOCH, read_table, table_path
 from farelake.streaming import dedup as stream_dedup
 from farelake.streaming import ingest as stream_ingest
 from farelake.tables import catalog
+from farelake.tables.layouts import agreed
 from tests.rows import T0
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode="simple") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain()
+        df.explain(mode)
     return out.getvalue()
 
 
@@ -147,29 +148,60 @@ def test_row_index_follows_file_order(spark, sf001):
     assert sorted(idx) == list(range(len(expected)))
 
 
-def test_layouts_agree_and_partitioned_scan_prunes(spark, sf001):
-    for name in ("vendors_in_range", "vendor_trips_in_range", "partition_row_counts",
-                 "distinct_pickup_dates"):
-        assert getattr(jobs, name)(spark, sf001).count() >= 0
-    db = catalog.use_database(spark)
+def test_range_questions_agree_and_prune(spark, sf01):
     from farelake.plans import analytics
-    plain = spark.table(f"{db}.yellow_tripdata_plain")
+    repaired = jobs.repair_epoch_trips(spark, sf01)
+    assert jobs.vendors_in_range(spark, sf01).count() == \
+        analytics.vendors_in_range(repaired).count() > 0
+    assert jobs.vendor_trips_in_range(spark, sf01).first().trips == \
+        analytics.vendor_trips_in_range(repaired).first().trips > 0
+    db = catalog.source_database(spark, table_path(sf01, YELLOW_EPOCH))
     part = spark.table(f"{db}.yellow_tripdata_partitioned")
-    clus = spark.table(f"{db}.yellow_tripdata_partitioned_clustered")
-    a = analytics.vendors_in_range(plain)
-    b = analytics.vendors_in_range(part, date_column="pickup_date")
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-    c = analytics.vendor_trips_in_range(part, date_column="pickup_date").first().trips
-    d = analytics.vendor_trips_in_range(clus, date_column="pickup_date").first().trips
-    assert c == d
-    assert "PartitionFilters: [isnotnull(pickup_date" in plan_text(b)
+    days = analytics.vendors_in_range(part, date_column="pickup_date")
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan_text(days)
     kinds = {r.table_name: (r.table_type, r.partition_column)
-             for r in jobs.table_catalog(spark, sf001).collect()}
+             for r in jobs.table_catalog(spark, sf01).collect()}
     assert kinds["yellow_tripdata_external"] == ("EXTERNAL", None)
     assert kinds["yellow_tripdata_partitioned"] == ("TABLE", "pickup_date")
     assert "yellow_tripdata_repaired" not in kinds
 
 
+def test_layouts_with_different_answers_fail(spark):
+    one, two = (spark.createDataFrame([(n,)], "trips long") for n in (1, 2))
+    assert [r.trips for r in agreed([one, one]).collect()] == [1]
+    with pytest.raises(Exception, match="different answers"):
+        agreed([one, two]).collect()
+
+
+def test_stored_layouts_follow_their_folder_and_files(spark, sf01):
+    trips = read_table(spark, sf01, YELLOW_EPOCH)
+    folders = [fresh(), fresh()]
+    trips.write.parquet(table_path(folders[0], YELLOW_EPOCH))
+    trips.limit(0).write.parquet(table_path(folders[1], YELLOW_EPOCH))
+    full, empty = (jobs.vendor_trips_in_range(spark, f) for f in folders)
+    expected = jobs.vendor_trips_in_range(spark, sf01).first().trips
+    assert expected > 0
+    assert (full.first().trips, empty.first().trips) == (expected, 0)
+    trips.write.mode("overwrite").parquet(table_path(folders[1], YELLOW_EPOCH))
+    assert jobs.vendor_trips_in_range(spark, folders[1]).first().trips == expected
+
+
+def test_a_month_is_loaded_from_its_own_trips(spark, sf001):
+    from farelake.plans import incremental
+    green, yellow = read_table(spark, sf001, GREEN), read_table(spark, sf001, YELLOW)
+    zones = jobs.dim_zones(spark, sf001)
+    march = incremental.fact_of_months(green, yellow, zones, ["2022-03"])
+    scans = [line for line in plan_text(march, "formatted").splitlines() if "PushedFilters" in line
+             and "GreaterThanOrEqual" in line and "2022-03-01" in line and "2022-04-01" in line]
+    assert len(scans) == 2
+    whole = jobs.fact_trips(spark, sf001).where("date_format(pickup_datetime, 'yyyy-MM') = '2022-03'")
+    assert march.exceptAll(whole).count() == whole.exceptAll(march).count() == 0
+    db = catalog.use_database(spark, "month_check")
+    assert incremental.load_fact_months(spark, march, "f", db, ["2022-03"]).count() > 0
+    none = incremental.fact_of_months(green.limit(0), yellow.limit(0), zones, ["2022-03"])
+    assert incremental.load_fact_months(spark, none, "f", db, ["2022-03"]).count() == 0
+
+
 def test_fact_incremental_equals_fact(spark, sf001):
     stored = jobs.fact_trips_incremental(spark, sf001)
     fact = jobs.fact_trips(spark, sf001)

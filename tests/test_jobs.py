@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.quality import DataTestFailure
 from farelake.plans import cleaning, jobs, warehouse
-from farelake.sources.files import GREEN, read_table
+from farelake.sources.files import GREEN, YELLOW_EPOCH, read_table, table_path
 from farelake.tables import catalog
 
 
@@ -34,7 +34,7 @@ def test_scan_footprint_invariants(spark, sf001):
     for r in rows:
         assert 0 <= r.files_with_matches <= r.files_scanned
         assert 0 <= r.bytes_with_matches <= r.bytes_scanned
-    db = catalog.use_database(spark)
+    db = catalog.source_database(spark, table_path(sf001, YELLOW_EPOCH))
     plain = spark.table(f"{db}.yellow_tripdata_plain")
     total = plain.select("_metadata.file_path", "_metadata.file_size").distinct() \
                  .agg(F.sum("file_size")).first()[0]

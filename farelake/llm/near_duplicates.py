@@ -8,9 +8,9 @@ bucket's size:
 1. Documents with equal shingle sets are one class; one document stands for it.
 2. Each bucket draws a leader, and each document is compared with the leaders that look
    most like it, which joins most of a group in a step or two.
-3. Only buckets that still hold several components are searched for further
-   pairs, across components, and every pair whose sketches allow the threshold
-   is confirmed on the full sets.
+3. Only documents of buckets that still hold several components are searched for
+   further pairs, across components.  They meet by their rarest shingles, and every
+   pair that can reach the threshold is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
@@ -120,6 +120,34 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
+def _across_components(docs: DataFrame, percent: int, folder: str) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that may reach the threshold; none that does is left out.
+
+    ``docs`` holds ``node``, ``component`` and ``shingles``.  Sets are read from their rarest
+    shingle on, all in one order.  What comes before the first common shingle of two sets is not
+    shared, which bounds their similarity.  Shingles of a single component only count as not
+    shared.  So texts made from one original by different changes don't meet through the
+    original's shingles unless their changes are few enough.
+    """
+    held = stored(docs.select("node", "component", F.size("shingles").alias("n"),
+                              F.explode("shingles").alias("shingle")), folder, "open-shingles")
+    common = (held.groupBy("shingle")
+              .agg(F.count("*").alias("held_by"), F.min("component").alias("low"),
+                   F.max("component").alias("high"))
+              .where("low < high").select("shingle", "held_by"))
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("held_by"), F.desc("shingle"))
+    heads = stored(held.join(common, "shingle")
+                   .withColumn("left", F.row_number().over(rarest_last))
+                   .where(F.col("left") * 100 >= F.col("n") * percent)
+                   .select("shingle", "node", "component", "n", "left"), folder, "rare-shingles")
+    most = F.least("x.left", "y.left")
+    return (heads.alias("x").join(heads.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                  & (F.col("x.component") < F.col("y.component"))
+                                  & (most * 100 >= (F.col("x.n") + F.col("y.n") - most) * percent))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by word-shingle similarity of ``percent`` or more.
 
@@ -176,12 +204,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     open_buckets = (placed.groupBy("bucket")
                     .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low < high").select("bucket"))
-    rest = stored(placed.join(open_buckets, "bucket").join(looks, "node"), folder, "open-buckets")
-    across = (rest.alias("x").join(rest.alias("y"), (F.col("x.bucket") == F.col("y.bucket"))
-                                   & (F.col("x.component") < F.col("y.component")) & possible)
-              .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-              .distinct())
-    more = _confirmed(across, sets, percent)
+    rest = placed.join(open_buckets, "bucket").select("node", "component").distinct()
+    more = _confirmed(_across_components(rest.join(sets, "node"), percent, folder), sets, percent)
     grouped = connected_components(links.union(more), f"{folder}/all")
 
     named = (classes.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")

@@ -7,7 +7,7 @@ bucket's size:
 
 1. Documents with equal shingle sets are one class; one document stands for it.
 2. Each bucket draws a leader, and each document is compared with the leaders that look
-   most like it, which joins most of a group in a step or two.
+   most like it, which joins most of a group in one step.
 3. Only documents of buckets that still hold several components are searched for
    further pairs, across components.  They meet by their rarest shingles, and every
    pair that can reach the threshold is confirmed on the full sets.
@@ -30,9 +30,9 @@ from farelake.llm.text_bytes import text_blocks
 
 BAND_ROWS = 6
 SKETCH_BITS = 256
-# Times each document is compared with one drawn member of each of its buckets before the
+# Leaders of its buckets, most alike first, that a document is compared with before the
 # buckets that still hold several components are searched in full.
-LEADER_ROUNDS = 2
+CLOSEST_LEADERS = 3
 SET = ("n_shingles", "set_a", "set_b")
 
 
@@ -179,37 +179,35 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     possible = _may_match(percent, bands * BAND_ROWS)
     apart = sum((F.bit_count(F.get("x.sketch", F.lit(i)).bitwiseXOR(F.get("y.sketch", F.lit(i))))
                  for i in range(SKETCH_BITS // 64)), F.lit(0))
-    placed = shared.withColumn("component", F.col("node"))
-    links = None
-    for turn in range(LEADER_ROUNDS):
-        drawn = F.struct(F.xxhash64(F.lit(turn), "bucket", "node"), F.col("node").alias("node"),
-                         F.col("component").alias("component"))
-        leaders = (placed.groupBy("bucket").agg(F.min(drawn).alias("one"))
-                   .select("bucket", F.col("one.node").alias("leader"), F.col("one.component").alias("its")))
-        likely = (placed.join(leaders, "bucket").where("component <> its")
-                  .select("leader", "node").distinct()
-                  .join(looks.alias("y"), "node")
-                  .join(looks.withColumnRenamed("node", "leader").alias("x"), "leader")
-                  .where(possible)
-                  .groupBy("node").agg(F.sort_array(F.collect_list(
-                      F.struct(apart.alias("apart"), "leader"))).alias("best"))
-                  .select(F.explode(F.slice("best", 1, 3)).alias("one"), F.col("node").alias("b"))
-                  .select(F.col("one.leader").alias("a"), "b"))
-        found = _confirmed(likely, sets, percent)
-        links = stored(links.union(found) if links else found, folder, f"links-{turn}")
-        joined = stored(connected_components(links, f"{folder}/{turn}"), folder, f"joined-{turn}")
-        placed = (shared.join(joined, "node", "left")
-                  .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    drawn = F.struct(F.xxhash64("bucket", "node"), F.col("node").alias("node"))
+    leaders = shared.groupBy("bucket").agg(F.min(drawn)["node"].alias("leader"))
+    likely = (shared.join(leaders, "bucket").where("node <> leader")
+              .select("leader", "node").distinct()
+              .join(looks.alias("y"), "node")
+              .join(looks.withColumnRenamed("node", "leader").alias("x"), "leader")
+              .where(possible)
+              .groupBy("node").agg(F.sort_array(F.collect_list(
+                  F.struct(apart.alias("apart"), "leader"))).alias("best"))
+              .select(F.explode(F.slice("best", 1, CLOSEST_LEADERS)).alias("one"), F.col("node").alias("b"))
+              .select(F.col("one.leader").alias("a"), "b"))
+    joined = stored(connected_components(_confirmed(likely, sets, percent), f"{folder}/led"), folder, "joined")
+    placed = (shared.join(joined, "node", "left")
+              .select("bucket", "node", F.coalesce("component", "node").alias("component")))
 
     open_buckets = (placed.groupBy("bucket")
                     .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low < high").select("bucket"))
     rest = placed.join(open_buckets, "bucket").select("node", "component").distinct()
     more = _confirmed(_across_components(rest.join(sets, "node"), percent, folder), sets, percent)
-    grouped = connected_components(links.union(more), f"{folder}/all")
-
-    named = (classes.join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select(*SET, F.coalesce("component", "doc_id").alias("component")))
+    inside = lambda c: joined.select(F.col("node").alias(c), F.col("component").alias(f"{c}_in"))
+    bridges = (more.join(inside("a"), "a", "left").join(inside("b"), "b", "left")
+               .select(F.coalesce("a_in", "a").alias("a"), F.coalesce("b_in", "b").alias("b")))
+    bridged = connected_components(bridges, f"{folder}/bridged").select(
+        F.col("node").alias("at"), F.col("component").alias("whole"))
+
+    named = (classes.join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .withColumn("at", F.coalesce("component", "doc_id")).join(bridged, "at", "left")
+             .select(*SET, F.coalesce("whole", "at").alias("component")))
     return (signed.select("doc_id", *SET).join(named, list(SET), "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(),
                                                F.coalesce("component", "doc_id")))

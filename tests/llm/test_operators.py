@@ -52,6 +52,24 @@ def test_near_duplicates_on_odd_rows(docs):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_one_text_match_brute_force(spark):
+    draw = np.random.default_rng(6)
+    texts = []
+    for changes in draw.integers(0, 9, 120):
+        words = WORDS[:150]
+        for at in draw.integers(0, 150, changes):
+            words[at] = str(draw.choice(["some", "few", "new", "words"]))
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 3]) for i in range(148)} for t in texts]
+    links = [[j for j, y in enumerate(sets) if 100 * len(x & y) >= 85 * len(x | y)] for x in sets]
+    smallest = list(range(len(sets)))
+    for _ in sets:
+        smallest = [min(smallest[j] for j in near) for near in links]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_groups(rows, 3, 85).collect()}
+    assert [found[i] for i in range(len(sets))] == smallest and 1 < len(set(smallest)) < len(sets)
+
+
 def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame([(1, " ".join(WORDS[50:80])), (1, " ".join(WORDS[50:80])),
                                    (2, "words that no document holds at all"), (3, None), (4, "")],

@@ -1,14 +1,12 @@
 """Finds passages of a benchmark in documents, with DataFrame functions only.
 
-1. A document window as long as a benchmark item is laid wherever the document
-   and the item share a word shingle, aligned by that shingle.  A window that
-   shares none has similarity 0, so none is missed.
-2. Windows and items get 64-bit SimHash fingerprints over their weighted words.
-   Fingerprints are cut into four blocks; the item index holds every block value
-   within a quarter of the radius, so a lookup by exact block finds every item
-   within the radius.
-3. Candidates are confirmed by the weighted similarity of their word shingles,
-   the weight of a shingle being how often it occurs.
+1. Every place where a document and a benchmark item share a word shingle is found.
+2. A window as long as the item is laid at each of these places from which enough
+   shared shingles follow for the least similarity.  A window that begins elsewhere is
+   no better than the one at the next shared shingle, so no match is missed.
+3. Windows are confirmed by the weighted similarity of their word shingles, the weight
+   of a shingle being how often it occurs.  Of equally similar ones, the one with the
+   closest 64-bit SimHash fingerprint over its weighted words is reported.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from farelake.llm.storage import others, run_folder, stored
 from farelake.operators.joins import bounded_broadcast
 
-BLOCKS, BLOCK_BITS = 4, 16
+COUNTER_BITS = 16
 ONES = 0x0001_0001_0001_0001  # the lowest bit of each of four 16-bit counters
 
 
@@ -53,12 +51,7 @@ def simhash(words: Column) -> Column:
         majority = F.shiftrightunsigned(total + room, 14).bitwiseAND(F.lit(ONES))
         return F.shiftleft(majority, k)
 
-    return reduce(Column.bitwiseOR, [places(k) for k in range(BLOCK_BITS)])
-
-
-def _blocks(fingerprint: str) -> Column:
-    return F.array(*[F.shiftrightunsigned(fingerprint, BLOCK_BITS * b).bitwiseAND(F.lit(0xFFFF))
-                     for b in range(BLOCKS)])
+    return reduce(Column.bitwiseOR, [places(k) for k in range(COUNTER_BITS)])
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -70,59 +63,56 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5,
-                      similarity: float = 0.8, radius: int = 11) -> DataFrame:
-    """Documents that hold a passage of a benchmark item.
+                      similarity: float = 0.8) -> DataFrame:
+    """Documents with a window of an item's length that is at least ``similarity`` like it.
 
     ``docs`` needs ``doc_id`` and ``text``; ``benchmark`` ``item_id`` and ``text``.
     Returns one row per document and item: ``doc_id``, ``item_id``, ``start`` (word the
     best window begins at), ``n_words``, ``distance`` (of the fingerprints) and
     ``similarity``.  Null ids, null or empty texts and texts of fewer than ``size`` words
-    match nothing.  Repeated rows count once; rows sharing an id are all searched.
+    match nothing.  Repeated rows count once; rows sharing an id are all searched.  At the
+    end of a document a window may be shorter than the item.
     """
     folder = run_folder(docs.sparkSession, "decontamination")
     items = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
              .distinct().select("item_id", text_words(F.col("text")).alias("words"))
              .withColumn("item_shingles", shingles(F.col("words"), size))
              .where(F.size("item_shingles") > 0)
-             .withColumn("item_print", simhash(F.col("words"))))
+             .withColumn("item_print", simhash(F.col("words")))
+             .withColumn("item", F.monotonically_increasing_id()))
     items = stored(items, folder, "items")
 
-    seeds = (items.select(F.size("words").alias("n_words"),
-                          F.posexplode("item_shingles").alias("item_at", "shingle")).distinct())
-    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    hits = (known.select("doc_id", text_words(F.col("text")).alias("words"))
-            .select("doc_id", F.posexplode(shingles(F.col("words"), size)).alias("at", "shingle"))
+    n_shingles = F.size("item_shingles")
+    seeds = items.select("item", n_shingles.alias("n_shingles"), F.greatest(
+        F.ceil(n_shingles * similarity - 1e-6), F.lit(1)).cast("int").alias("least"),
+        F.explode(F.array_distinct("item_shingles")).alias("shingle"))
+    known = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+             .select("doc_id", "text", F.xxhash64("text").alias("digest")))
+    enough = F.filter("places", lambda at, i: F.get(
+        "places", i + F.col("least") - 1) - at < F.col("n_shingles"))
+    hits = (known.select("doc_id", "digest", text_words(F.col("text")).alias("words"))
+            .select("doc_id", "digest", F.posexplode(shingles(F.col("words"), size)).alias("at", "shingle"))
             .join(bounded_broadcast(seeds), "shingle")
-            .groupBy("doc_id").agg(F.collect_set(F.struct(
-                F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("start"),
-                "n_words")).alias("windows")))
+            .groupBy("doc_id", "digest", "item", "n_shingles", "least")
+            .agg(F.sort_array(F.collect_set("at")).alias("places"))
+            .select("doc_id", "digest", "item", (F.col("n_shingles") + size - 1).alias("length"),
+                    enough.alias("starts"))
+            .where(F.size("starts") > 0))
     hits = stored(hits, folder, "hits")
 
-    near = [m for m in range(1 << BLOCK_BITS) if m.bit_count() <= radius // BLOCKS]
-    index = (items.select("item_id", "item_print", "item_shingles",
-                          F.posexplode(_blocks("item_print")).alias("block", "value"))
-             .select("item_id", "item_print", "item_shingles", "block",
-                     F.explode(F.transform(F.lit(near), lambda m: F.col("value").bitwiseXOR(
-                         m.cast("long")))).alias("value")))
-    laid = (known.join(hits, "doc_id")
-            .select("doc_id", "windows", text_words(F.col("text")).alias("words"))
-            .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
-                w["start"].alias("start"),
-                F.slice("words", w["start"] + 1, w["n_words"]).alias("words")))).alias("window"))
-            .select("doc_id", "window.start", "window.words")
-            .withColumn("print", simhash(F.col("words")))
+    laid = (known.join(hits, ["doc_id", "digest"])
+            .select("doc_id", "item", "starts", "length", text_words(F.col("text")).alias("words"))
+            .select("doc_id", "item", F.explode(F.transform("starts", lambda at: F.struct(
+                at.alias("start"), F.slice("words", at + 1, F.col("length")).alias("words")))).alias("window"))
+            .select("doc_id", "item", "window.start", "window.words")
             .withColumn("doc_shingles", shingles(F.col("words"), size)))
-    laid = stored(laid.distinct(), folder, "windows")
-    found = (laid.select("*", F.posexplode(_blocks("print")).alias("block", "value"))
-             .join(index.drop("item_shingles"), ["block", "value"])
-             .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))))
-             .where(F.col("distance") <= radius)
-             .select("doc_id", "start", F.size("words").alias("n_words"), "doc_shingles",
-                     "item_id", "item_print", "distance").distinct()
-             .join(items.select("item_id", "item_print", "item_shingles"), ["item_id", "item_print"])
+    laid = stored(laid, folder, "windows")
+    found = (laid.join(items.select("item", "item_id", "item_print", "item_shingles"), "item")
              .withColumn("similarity", weighted_similarity(F.col("doc_shingles"),
                                                            F.col("item_shingles")))
-             .where(F.col("similarity") >= similarity))
+             .where(F.col("similarity") >= similarity)
+             .withColumn("n_words", F.size("words"))
+             .withColumn("distance", F.bit_count(simhash(F.col("words")).bitwiseXOR(F.col("item_print")))))
     best = F.max(F.struct("similarity", (-F.col("distance")).alias("closeness"),
                           (-F.col("start")).alias("before"), "n_words")).alias("best")
     return (found.groupBy("doc_id", "item_id").agg(best)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -80,8 +83,35 @@ def test_benchmark_passages(spark, docs):
     assert drop_contaminated(docs, items.limit(0)).count() == docs.count()
 
 
+def test_changed_benchmark_passages_match_brute_force(spark):
+    draw = np.random.default_rng(4)
+    items = [list(draw.choice(WORDS, n)) for n in draw.integers(15, 60, 12)]
+    texts = []
+    for k in range(240):  # words go missing or change at the ends, others come in between
+        words, cut = list(items[k % 12]), draw.integers(0, 7, 2)
+        words = words[cut[0]:len(words) - cut[1]]
+        if k % 3 == 0:
+            words = ["new"] * cut[0] + words + ["new"] * cut[1]
+        if k % 4 == 0:
+            words[len(words) // 2:len(words) // 2] = ["more"] * draw.integers(0, 4)
+        texts.append([*draw.choice(WORDS, draw.integers(0, 30)), *words, *draw.choice(WORDS, draw.integers(0, 30))])
+
+    def counted(words):
+        return Counter(tuple(words[i:i + 5]) for i in range(len(words) - 4))
+
+    def likeness(text, item):
+        pairs = ((counted(text[s:s + len(item)]), counted(item)) for s in range(len(text) - 4))
+        return max((x & y).total() / (x | y).total() for x, y in pairs)
+
+    expected = {(d, i): likeness(text, item) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    expected = {pair: value for pair, value in expected.items() if value >= 0.8}
+    frames = [spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], f"{key} long, text string")
+              for rows, key in ((texts, "doc_id"), (items, "item_id"))]
+    found = {(r.doc_id, r.item_id): r.similarity for r in benchmark_matches(*frames).collect()}
+    assert found == pytest.approx(expected) and 50 < len(found) < 240
+
+
 def test_packing_is_a_round_trip(docs):
-    import os
     from tokenizers import Tokenizer
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(docs, capacity=64).toPandas().sort_values(["sequence_id", "offset"])

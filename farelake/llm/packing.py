@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,16 +27,39 @@ from farelake.llm.storage import run_folder, stored
 
 # Splits text into the units that are encoded on their own.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Text that stands for one token of its own, numbered after the byte pairs.
+END_OF_TEXT = "<|endoftext|>"
+# White space that PATTERN takes as one unit: a run, without its last character if text follows.
+SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG_SPACE = re.compile(rf"(?<!{SPACE})(?:{SPACE}{{1000,}}+(?=\Z|{re.escape(END_OF_TEXT)})"
+                        rf"|{SPACE}{{1000,}}(?={SPACE}))")
 GROUP_TOKENS = 4_000_000
 SCHEMA = ("doc_id long, piece int, start long, length long, ids binary, "
           "sequence_id long, offset long, underfull boolean")
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encodings(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
+    """One for texts, and one that takes what it gets as a single unit."""
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
+    known = {base64.b64decode(t): int(r) for t, r in pairs}
+    return (tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=known,
+                              special_tokens={END_OF_TEXT: len(known)}),
+            tiktoken.Encoding("unit", pat_str="(?s).+", mergeable_ranks=known, special_tokens={}))
+
+
+def token_ids(ranks: bytes, text: str) -> np.ndarray:
+    """Token ids of a whole text."""
+    texts, unit = _encodings(ranks)
+    encode = lambda part: texts.encode_to_numpy(part, allowed_special="all")
+    try:
+        return encode(text)
+    except ValueError:  # a run of white space is too long for the pattern's look-ahead
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            parts += [encode(text[at:run.start()]), unit.encode_to_numpy(run[0])]
+            at = run.end()
+        return np.concatenate([*parts, encode(text[at:])])
 
 
 class Sequences:
@@ -173,7 +197,7 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int
 
     A document is the token ids of its text and then ``end_id``; a null or empty text is
     ``end_id`` alone.  Documents longer than ``capacity`` are cut into full pieces after a
-    first piece that takes the rest.  ``ranks_path`` is a byte-pair rank file in tiktoken's
+    first piece that takes the rest.  ``<|endoftext|>`` in a text is one token.  ``ranks_path`` is a byte-pair rank file in tiktoken's
     format, by default ``byte_bpe_50k.tiktoken`` in ``$TOKENIZER_DIR``.
 
     Returns one row per piece: ``doc_id``, ``piece``, ``start`` (tokens of the document
@@ -186,11 +210,9 @@ def pack_documents(docs: DataFrame, ranks_path: str | None = None, capacity: int
         ranks = f.read()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoding = _encoding(ranks)
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(token_ids(ranks, text.as_py() or ""), end_id).astype("<u4")
                 start, end, piece = 0, len(ids) % capacity or capacity, 0
                 while start < len(ids):
                     yield doc, piece, start, end - start, ids[start:end].tobytes()

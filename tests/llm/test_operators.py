@@ -15,7 +15,7 @@ from farelake.llm.language import fit_language, identify_language
 from farelake.llm.line_dedup import drop_repeated_lines
 from farelake.llm.main_text import extract_main_text, main_text_model
 from farelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from farelake.llm.packing import pack_documents
+from farelake.llm.packing import pack_documents, token_ids
 from farelake.llm.quality import fit_quality, score_quality
 from farelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from farelake.llm.vector_search import nearest, quantised
@@ -124,6 +124,18 @@ def test_packing_is_a_round_trip(docs):
     assert pack_documents(docs.limit(0)).count() == 0
 
 
+def test_packing_encodes_like_the_vocabulary():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    model = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    long = " \n" * 500_000
+    for text in ("one<|endoftext|> two", long, f"a{long}b  c", f"{long}\t.<|endoftext|>{long}<|endoftext|>\n",
+                 f"é{long}\x1c{long} 1", f"{' ' * 1000}x{long}\u3000y{' ' * 1001}z"):
+        assert token_ids(ranks, text).tolist() == model.encode(text, add_special_tokens=False).ids
+
+
 def test_classifiers_tell_clear_cases_apart(spark, docs):
     draw = np.random.default_rng(1)
     prose = [" ".join(draw.choice(WORDS, 40)) + "." for _ in range(300)]

@@ -14,12 +14,19 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
 
 def labelled_texts(docs: DataFrame, label: str, per_class: int,
                    max_classes: int = 200) -> dict[object, pa.Array]:
-    """Up to ``per_class`` whole texts of each value of ``label``, in a random order.
+    """Up to ``per_class`` different whole texts of each value of ``label``, in a random order.
 
     The order hashes the text, so the choice does not depend on how the table is
-    partitioned.  Rows with a null text or label are left out.
+    partitioned.  The hashes are cut to ``per_class`` first, so only texts of the sample
+    are compared as a whole.  Rows with a null text or label are left out.
     """
     known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
     values = sorted(r[0] for r in known.select(label).distinct().limit(max_classes).collect())
-    return {v: (known.where(F.col(label) == v).orderBy(F.xxhash64("text")).limit(per_class)
-                .select("text").toArrow().column("text").combine_chunks()) for v in values}
+    order, texts = F.xxhash64("text"), {}
+    for v in values:
+        rows = known.where(F.col(label) == v)
+        last = (rows.select(order.alias("place")).distinct().orderBy("place").limit(per_class)
+                .agg(F.max("place")).first()[0])
+        texts[v] = (rows.where(order <= last).select("text").distinct().orderBy(order, "text")
+                    .limit(per_class).toArrow().column("text").combine_chunks())
+    return texts

@@ -17,6 +17,7 @@ from farelake.llm.main_text import extract_main_text, main_text_model
 from farelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from farelake.llm.packing import pack_documents, token_ids
 from farelake.llm.quality import fit_quality, score_quality
+from farelake.llm.samples import labelled_texts
 from farelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from farelake.llm.vector_search import nearest, quantised
 from farelake.llm.warc_fixity import damaged_records
@@ -136,6 +137,12 @@ def test_packing_encodes_like_the_vocabulary():
         assert token_ids(ranks, text).tolist() == model.encode(text, add_special_tokens=False).ids
 
 
+def test_samples_hold_different_texts(spark):
+    rows = [(f"text {i}", kind) for i in range(20) for kind in ("a", "b") for _ in range(10)]
+    found = labelled_texts(spark.createDataFrame(rows, "text string, kind string"), "kind", 10)
+    assert {kind: len(set(texts.to_pylist())) for kind, texts in found.items()} == {"a": 10, "b": 10}
+
+
 def test_classifiers_tell_clear_cases_apart(spark, docs):
     draw = np.random.default_rng(1)
     prose = [" ".join(draw.choice(WORDS, 40)) + "." for _ in range(300)]

@@ -31,6 +31,9 @@ INLINE = set("a abbr b bdi bdo cite code del dfn em font i ins kbd label mark q
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head title script style noscript template svg iframe object button select textarea "
              "canvas audio video".split())
+# Tags that leave a head open; any other ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template "
+              "title".split())
 # Words in tags and attributes that tell main text from the rest; matched as word beginnings.
 MAIN_WORDS = "article content entry main post story text body".split()
 OTHER_WORDS = ("ad advert aside banner breadcrumb comment cookie foot form head menu nav newsletter "
@@ -71,10 +74,16 @@ class Page(HTMLParser):
             for name in ("chars", "linked", "stops", "size", "paragraphs"):
                 setattr(up, name, getattr(up, name) + getattr(e, name))
 
+    def in_head(self) -> bool:
+        """Whether the parser is in a head and in none of its elements."""
+        return bool(self.hidden) and set(self.hidden) <= {"head", "html"}
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD and self.in_head():
+            self.hidden = []
         if self.hidden or tag in HIDDEN:
             if tag not in VOID:
-                if tag == "body":  # the head was never closed
+                if tag == "body":  # an element of the head was never closed
                     self.hidden = []
                 else:
                     self.hidden.append(tag)
@@ -114,6 +123,8 @@ class Page(HTMLParser):
         self.fresh = True
 
     def handle_data(self, data):
+        if self.in_head() and data.strip():
+            self.hidden = []
         if self.hidden:
             return
         at = self.open[-1]

@@ -143,6 +143,13 @@ def test_samples_hold_different_texts(spark):
     assert {kind: len(set(texts.to_pylist())) for kind, texts in found.items()} == {"a": 10, "b": 10}
 
 
+def test_a_head_may_be_left_open(spark):
+    pages = ["<head><title>no</title><meta charset=utf-8><p>shown</p>", "<head><style>no</style>shown",
+             "<html><head><script>no</script></head><div>shown</div>"]
+    rows = spark.createDataFrame([(p,) for p in pages], "html string")
+    assert [r.text for r in extract_main_text(rows, None).collect()] == ["shown"] * 3
+
+
 def test_classifiers_tell_clear_cases_apart(spark, docs):
     draw = np.random.default_rng(1)
     prose = [" ".join(draw.choice(WORDS, 40)) + "." for _ in range(300)]

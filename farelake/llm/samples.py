@@ -18,10 +18,13 @@ def labelled_texts(docs: DataFrame, label: str, per_class: int,
 
     The order hashes the text, so the choice does not depend on how the table is
     partitioned.  The hashes are cut to ``per_class`` first, so only texts of the sample
-    are compared as a whole.  Rows with a null text or label are left out.
+    are compared as a whole.  Rows with a null text or label are left out.  More than
+    ``max_classes`` values of ``label`` are an error.
     """
     known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    values = sorted(r[0] for r in known.select(label).distinct().limit(max_classes).collect())
+    values = sorted(r[0] for r in known.select(label).distinct().limit(max_classes + 1).collect())
+    if len(values) > max_classes:
+        raise ValueError(f"{label} has more than {max_classes} different values")
     order, texts = F.xxhash64("text"), {}
     for v in values:
         rows = known.where(F.col(label) == v)

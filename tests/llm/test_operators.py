@@ -143,6 +143,13 @@ def test_samples_hold_different_texts(spark):
     assert {kind: len(set(texts.to_pylist())) for kind, texts in found.items()} == {"a": 10, "b": 10}
 
 
+def test_samples_leave_out_no_class(spark):
+    rows = spark.createDataFrame([("text", kind) for kind in "abc"], "text string, kind string")
+    assert len(labelled_texts(rows, "kind", 1, max_classes=3)) == 3
+    with pytest.raises(ValueError, match="kind has more than 2 different values"):
+        labelled_texts(rows, "kind", 1, max_classes=2)
+
+
 def test_a_head_may_be_left_open(spark):
     pages = ["<head><title>no</title><meta charset=utf-8><p>shown</p>", "<head><style>no</style>shown",
              "<html><head><script>no</script></head><div>shown</div>"]

@@ -41,41 +41,42 @@ def fact_of_months(green: DataFrame, yellow: DataFrame, zones: DataFrame,
         staging.stg_yellow_tripdata(_picked_up_in(yellow, "pickup_datetime", months)), zones)
 
 
+def pickup_months(green: DataFrame, yellow: DataFrame) -> list[str]:
+    """The pickup months ('yyyy-MM') that occur in raw green and yellow trips, in order."""
+    pickups = green.select(F.col("lpep_pickup_datetime").alias("pickup_datetime")).union(
+        yellow.select("pickup_datetime"))
+    return sorted(r[0] for r in _with_month(pickups.dropna()).select(MONTH_COLUMN).distinct().collect())
+
+
 def load_fact_months(spark: SparkSession, fact: DataFrame, table: str, database: str,
-                     months: list[str] | None = None) -> DataFrame:
-    """Load the fact rows of ``months`` ('yyyy-MM'; all months when None) into
-    a stored table partitioned by pickup month.
+                     months: list[str]) -> DataFrame:
+    """Load the fact rows of ``months`` ('yyyy-MM') into a stored table partitioned by
+    pickup month.
 
     Only the loaded months' partitions are replaced; other months stay, so
     reloading a month is idempotent.  A listed month without rows ends up empty.
     """
-    rows = _with_month(fact)
-    if months is not None:
-        rows = rows.filter(F.col(MONTH_COLUMN).isin(months))
+    rows = _with_month(fact).filter(F.col(MONTH_COLUMN).isin(months)).hint("rebalance", MONTH_COLUMN)
     full = qualified(database, table)
-    rows = rows.hint("rebalance", MONTH_COLUMN)
     if not spark.catalog.tableExists(f"{database}.{table}"):
         rows.write.partitionBy(MONTH_COLUMN).format("parquet").saveAsTable(full)
-    elif months is not None:
-        for month in months:
-            part = F.col(MONTH_COLUMN) == month
-            columns = [c for c in spark.table(full).columns if c != MONTH_COLUMN]
-            rows.filter(part).select(*columns).createOrReplaceTempView("month_to_load")
-            spark.sql(f"INSERT OVERWRITE {full} PARTITION ({MONTH_COLUMN} = '{month}') "
-                      "SELECT * FROM month_to_load")
-            spark.catalog.dropTempView("month_to_load")
-    else:
-        # insertInto takes the overwrite mode from the session, not from
-        # writer options, so it is set for this statement only.
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        return stored_fact(spark, table, database)
+    columns = [c for c in spark.table(full).columns if c != MONTH_COLUMN]
+    for month in months:
+        rows.filter(F.col(MONTH_COLUMN) == month).select(*columns).createOrReplaceTempView("month_to_load")
+        spark.sql(f"INSERT OVERWRITE {full} PARTITION ({MONTH_COLUMN} = '{month}') "
+                  "SELECT * FROM month_to_load")
+        spark.catalog.dropTempView("month_to_load")
     return stored_fact(spark, table, database)
 
 
+def load_month(spark: SparkSession, green: DataFrame, yellow: DataFrame, zones: DataFrame,
+               month: str, table: str, database: str) -> DataFrame:
+    """Load one pickup month from its own raw trips, replacing what is stored of it."""
+    return load_fact_months(spark, fact_of_months(green, yellow, zones, [month]), table, database,
+                            [month])
+
+
 def stored_fact(spark: SparkSession, table: str, database: str) -> DataFrame:
     """The stored fact's rows, without the month partition column."""
     return spark.table(qualified(database, table)).select(*FACT_TRIP_COLUMNS)

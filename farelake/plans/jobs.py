@@ -9,6 +9,7 @@ folder (see ``farelake.session``).
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,14 @@ from farelake.plans import (
     core,
     etl,
     incremental,
+    load_audit,
     marts,
     quality_checks,
     staging,
     traffic,
     warehouse,
 )
+from farelake.plans.staging_views import publish_staging_views, staged_months
 from farelake.schemas import SOURCE_TO_FILE_NAMES
 from farelake.session import cut_lineage, run_folder
 from farelake.sinks import lake
@@ -46,6 +49,8 @@ from farelake.sources.files import (
 from farelake.tables import catalog
 from farelake.tables import layouts as layouts_mod
 
+log = logging.getLogger(__name__)
+
 
 # ---- staging and core models ------------------------------------------------
 
@@ -225,17 +230,28 @@ def cleaned_green_assertions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The declared tests of staging and mart, one row per test.
+    """Run the declared tests of staging and mart; returns the stored report, one row
+    per test, also when an error test failed.
 
     The staged tables feed several tests, so they are materialised once in
     the shared checkpoint folder.
     """
+    database = catalog.use_database(spark)
     stg_green = cut_lineage(stg_green_tripdata(spark, folder))
     stg_yellow = cut_lineage(stg_yellow_tripdata(spark, folder))
     mart = marts.dm_monthly_zone_revenue(
         core.fact_trips(stg_green, stg_yellow, dim_zones(spark, folder)))
-    return quality_checks.declared_test_report(stg_green, stg_yellow,
-                                               read_table(spark, folder, ZONES), mart)
+    try:
+        quality_checks.run_declared_tests(stg_green, stg_yellow, read_table(spark, folder, ZONES),
+                                          mart, database)
+    except quality.DataTestFailure as failure:
+        log.warning("%s", failure)
+    return spark.table(catalog.qualified(database, quality_checks.TEST_RESULTS))
+
+
+def trip_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Source trips per service, pickup month and outcome; rejected rows go to quarantine tables."""
+    return load_audit.trip_load_audit(spark, folder, catalog.use_database(spark))
 
 
 # ---- stored layouts and the catalog -------------------------------------------
@@ -359,24 +375,34 @@ def warehouse_source_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_trips_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the trip fact into a new table partitioned by pickup month, then load
-    the earliest month again from that month's trips; the stored rows equal the fact."""
+    """Load the trip fact into a new table one pickup month at a time, each from its own
+    trips: latest month first, then every fourth month again.  The stored rows equal the fact."""
     database = catalog.use_database(spark, f"trips_by_month_{uuid.uuid4().hex[:8]}")
-    table = "fact_trips"
-    stored = incremental.load_fact_months(spark, fact_trips(spark, folder), table, database)
-    first = stored.select(F.date_format(F.min("pickup_datetime"), "yyyy-MM")).first()[0]
-    months = [first] if first else []
-    again = incremental.fact_of_months(read_table(spark, folder, GREEN),
-                                       read_table(spark, folder, YELLOW),
-                                       dim_zones(spark, folder), months)
-    return incremental.load_fact_months(spark, again, table, database, months)
+    green, yellow = read_table(spark, folder, GREEN), read_table(spark, folder, YELLOW)
+    zones = dim_zones(spark, folder)
+    months = incremental.pickup_months(green, yellow)[::-1]
+    for month in [*months, *months[::4]]:
+        incremental.load_month(spark, green, yellow, zones, month, "fact_trips", database)
+    return incremental.stored_fact(spark, "fact_trips", database)
+
+
+def staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staging models as lasting views; a second session counts their trips
+    per pickup month."""
+    database = catalog.use_database(spark)
+    publish_staging_views(spark, folder, database)
+    return staged_months(spark.newSession(), database)
 
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build seed, staging views, dimension, facts and mart, then run the
-    declared tests (an error-severity failure stops the build)."""
+    """Build seed, staging views, dimension, facts and mart and run the declared tests;
+    returns the stored mart, also when an error test failed."""
     database = catalog.use_database(spark)
-    return warehouse.warehouse_build(spark, folder, database)
+    try:
+        warehouse.warehouse_build(spark, folder, database)
+    except quality.DataTestFailure as failure:
+        log.warning("%s", failure)
+    return spark.table(catalog.qualified(database, warehouse.MART))
 
 
 # ---- lake and warehouse sinks -------------------------------------------------

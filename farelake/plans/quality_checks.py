@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions import ACCEPTED_PAYMENT_TYPES
 from farelake.operators import quality
-from farelake.operators.quality import DataTest, DataTestFailure
+from farelake.operators.quality import DataTest, DataTestFailure, enforce
+from farelake.tables.catalog import ctas_replace
 
+TEST_RESULTS = "data_test_results"
 ZONE_SEED = "taxi_zone_lookup"
 ZONE_REF = {"to": ZONE_SEED, "field": "locationid"}
 ACCEPTED_PAYMENTS = {"values": ACCEPTED_PAYMENT_TYPES}
@@ -41,6 +43,20 @@ def declared_test_report(stg_green: DataFrame, stg_yellow: DataFrame, seed: Data
     return quality.quality_report(tables, DECLARED_TESTS)
 
 
+def run_declared_tests(stg_green: DataFrame, stg_yellow: DataFrame, seed: DataFrame,
+                       mart: DataFrame, database: str, fail_on_error: bool = True) -> DataFrame:
+    """Run the declared tests and store the report as ``data_test_results``, replacing the last.
+
+    The report is stored whole first.  Then a failing test of severity 'error' raises
+    ``DataTestFailure``, unless ``fail_on_error`` is off; 'warn' failures are only logged.
+    """
+    report = ctas_replace(declared_test_report(stg_green, stg_yellow, seed, mart), TEST_RESULTS,
+                          database)
+    if fail_on_error:
+        enforce(report)
+    return report
+
+
 def staged_location_orphans(stg: DataFrame, seed: DataFrame) -> DataFrame:
     """Staged trips whose pickup or dropoff id is not in the seed (nulls pass):
     column_name, locationid, tripid."""

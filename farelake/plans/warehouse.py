@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.operators.quality import enforce
-from farelake.plans import cleaning, core, marts, quality_checks, staging
+from farelake.plans import cleaning, core, marts, quality_checks
+from farelake.plans.staging_views import STAGING_VIEWS, publish_staging_views
 from farelake.session import cut_lineage
-from farelake.sources.files import FHV, GREEN, YELLOW, ZONES, read_table
+from farelake.sources.files import ZONES, read_table
 from farelake.tables import catalog
 from farelake.tables.layouts import Layouts, store_layouts
 
-log = logging.getLogger(__name__)
-
 YELLOW_EXTERNAL = "yellow_tripdata_external"
 YELLOW_REPAIR_VIEW = "yellow_tripdata_repaired"
 YELLOW_BASE = "yellow_tripdata"
 GREEN_EXTERNAL = "green_tripdata_external"
 GREEN_BASE = "green_tripdata"
-TEST_RESULTS = "data_test_results"
+MART = "dm_monthly_zone_revenue"
 
 
 ALL_LAYOUTS = ("plain", "partitioned", "clustered")
@@ -73,27 +70,19 @@ def warehouse_build(spark: SparkSession, folder: str, database: str,
     """Build the whole warehouse in order and run its declared tests.
 
     Loads the zone seed as a table, publishes the three staging models as
-    views, stores the zone dimension, both facts and the mart as tables
+    lasting views, stores the zone dimension, both facts and the mart as tables
     (each replacing an earlier one), then runs the declared tests and stores
     their results.  A failing test of severity 'error' raises after the
     results are stored; 'warn' failures are only logged.  Returns the mart.
     """
     seed = catalog.ctas_replace(read_table(spark, folder, ZONES), ZONES, database)
-    stg_green = cut_lineage(staging.stg_green_tripdata(read_table(spark, folder, GREEN)))
-    stg_yellow = cut_lineage(staging.stg_yellow_tripdata(read_table(spark, folder, YELLOW)))
-    stg_fhv = staging.stg_fhv_tripdata(read_table(spark, folder, FHV))
-    catalog.materialize(stg_green, "stg_green_tripdata", "view")
-    catalog.materialize(stg_yellow, "stg_yellow_tripdata", "view")
-    catalog.materialize(stg_fhv, "stg_fhv_tripdata", "view")
-    zones = catalog.materialize(core.dim_zones(seed), "dim_zones", "table", database)
-    fact = catalog.materialize(core.fact_trips(stg_green, stg_yellow, zones),
-                               "fact_trips", "table", database)
-    catalog.materialize(core.fact_trips_fhv(stg_fhv, zones), "fact_trips_fhv", "table", database)
-    mart = catalog.materialize(marts.dm_monthly_zone_revenue(fact),
-                               "dm_monthly_zone_revenue", "table", database)
-    report = catalog.ctas_replace(
-        quality_checks.declared_test_report(stg_green, stg_yellow, seed, mart),
-        TEST_RESULTS, database)
-    if fail_on_error:
-        enforce(report)
+    staged = publish_staging_views(spark, folder, database)
+    # Facts and tests both read the taxi trips, so their staging runs once.
+    stg_green, stg_yellow = (cut_lineage(staged[v]) for v in STAGING_VIEWS[:2])
+    stored = lambda model, name: catalog.materialize(spark, model, name, "table", database)
+    zones = stored(core.dim_zones(seed), "dim_zones")
+    fact = stored(core.fact_trips(stg_green, stg_yellow, zones), "fact_trips")
+    stored(core.fact_trips_fhv(staged["stg_fhv_tripdata"], zones), "fact_trips_fhv")
+    mart = stored(marts.dm_monthly_zone_revenue(fact), MART)
+    quality_checks.run_declared_tests(stg_green, stg_yellow, seed, mart, database, fail_on_error)
     return mart

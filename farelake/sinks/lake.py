@@ -13,7 +13,7 @@ from farelake.operators.filters import drop_nulls
 from farelake.operators.projection import conform_schema
 from farelake.operators.union import union_by_name
 from farelake.schemas import FHV_SCHEMA
-from farelake.sources.csv import files_by_header, read_csv_inferred
+from farelake.sources.csv import files_by_header, read_csv_inferred, read_csv_text
 
 MONTH_COLUMN = "file_month"
 _MONTH_IN_NAME = r"_tripdata_(\d{4}-\d{2})"
@@ -78,7 +78,7 @@ def fhv_csv_to_parquet(spark: SparkSession, csv_paths: Sequence[str], lake_root:
     """
     frames = []
     for group in files_by_header(spark, csv_paths):
-        kept = drop_nulls(spark.read.csv(group, header=True), ["PUlocationID", "DOlocationID"])
+        kept = drop_nulls(read_csv_text(spark, group), ["PUlocationID", "DOlocationID"])
         frames.append(conform_schema(kept, FHV_SCHEMA)
                       .withColumn(MONTH_COLUMN, month_of_source_file()))
     conformed = union_by_name(frames)

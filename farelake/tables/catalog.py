@@ -158,12 +158,29 @@ def rename_table_columns(spark: SparkSession, source: str, target: str,
     return ctas_replace(renamed, target, database)
 
 
-def materialize(df: DataFrame, name: str, kind: str, database: str | None = None) -> DataFrame:
-    """Publish a model as a ``view`` or a ``table``."""
+def publish_view(spark: SparkSession, query: str, name: str, database: str) -> DataFrame:
+    """Store a query in the catalog as a view, replacing an earlier view of that name.
+
+    Every session on the catalog reads it, and it outlives the session that made it.
+    ``query`` may read stored tables and files, but no session view.
+    """
+    full = qualified(database, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS {query}")
+    return spark.table(full)
+
+
+def materialize(spark: SparkSession, model: DataFrame | str, name: str, kind: str,
+                database: str) -> DataFrame:
+    """Publish a model in ``database`` as a ``view`` or a ``table``, replacing an earlier one.
+
+    ``model`` is a DataFrame or SQL text; a view stores its query, so it needs the text.
+    """
     if kind == "view":
-        return create_view(df, name)
+        if not isinstance(model, str):
+            raise TypeError(f"view {name} needs its query as SQL text")
+        return publish_view(spark, model, name, database)
     if kind == "table":
-        return ctas_replace(df, name, database)
+        return ctas_replace(spark.sql(model) if isinstance(model, str) else model, name, database)
     raise ValueError(f"unknown materialization {kind}")
 
 

@@ -148,6 +148,39 @@ def test_row_index_follows_file_order(spark, sf001):
     assert sorted(idx) == list(range(len(expected)))
 
 
+def test_row_index_scans_the_rows_once(spark, sf001):
+    green = read_table(spark, sf001, GREEN)
+    scans = [line for line in plan_text(row_index(green), "formatted").splitlines()
+             if line.startswith("ReadSchema") and "VendorID" in line]
+    locations = [line for line in plan_text(row_index(green), "formatted").splitlines()
+                 if line.startswith("Location") and GREEN in line]
+    assert len(scans) == len(locations) == 1
+
+
+# As other tools write CSV: doubled quotes, commas inside quotes, plain backslashes.
+HAND_WRITTEN = r'''dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number
+B00001,2022-03-01 10:00:00,2022-03-01 10:10:00,1,2,,"The ""Old"" Port, East"
+B00002,2022-03-01 11:00:00,2022-03-01 11:10:00,3.0,4,1.0,"C:\base\"
+"B00003",2022-03-01 12:00:00,2022-03-01 12:10:00,5,6,,"""quoted"""
+'''
+TEXTS = ['The "Old" Port, East', "C:\\base\\", '"quoted"']
+
+
+def test_every_csv_reader_keeps_quoted_text(spark):
+    folder = fresh()
+    os.mkdir(f"{folder}/in")
+    path = write_text(f"{folder}/in/fhv_tripdata_2022-03.csv", HAND_WRITTEN)
+    texts = lambda df: [r.Affiliated_base_number for r in df.orderBy("dispatching_base_num").collect()]
+    assert texts(csv_source.read_csv_inferred(spark, path)) == TEXTS
+    assert texts(csv_source.read_csv_typed(spark, path, FHV_SCHEMA)) == TEXTS
+    assert texts(csv_source.read_csv_months_by_name(spark, [path], FHV_SCHEMA)) == TEXTS
+    assert texts(csv_source.read_seed(spark, path)) == TEXTS
+    assert texts(spark.read.parquet(lake.fhv_csv_to_parquet(spark, [path], f"{folder}/a"))) == TEXTS
+    assert texts(spark.read.parquet(lake.csv_months_to_parquet(spark, [path], f"{folder}/b", "fhv"))) == TEXTS
+    stream_ingest.fhv_csv_to_lake(spark, f"{folder}/in", f"{folder}/c", f"{folder}/ckpt").awaitTermination()
+    assert texts(spark.read.parquet(f"{folder}/c")) == TEXTS
+
+
 def test_range_questions_agree_and_prune(spark, sf01):
     from farelake.plans import analytics
     repaired = jobs.repair_epoch_trips(spark, sf01)

@@ -50,7 +50,7 @@ def test_warehouse_build_stores_everything_then_stops_on_error(spark, sf001):
               "dm_monthly_zone_revenue", "data_test_results"):
         assert spark.catalog.tableExists(f"{db}.{t}"), t
     for v in ("stg_green_tripdata", "stg_yellow_tripdata", "stg_fhv_tripdata"):
-        assert spark.catalog.tableExists(v), v
+        assert spark.newSession().catalog.getTable(f"{db}.{v}").tableType == "VIEW"
     mart = spark.table(f"{db}.dm_monthly_zone_revenue")
     assert mart.exceptAll(jobs.dm_monthly_zone_revenue(spark, sf001)).count() == 0
     rows_before = mart.count()

@@ -24,9 +24,8 @@ def test_matches_reference_sql(spark, sf01, name):
 
 
 # Every job with a reference statement, on the odd tables (nulls, repeated
-# rows and repeated keys).  The warehouse build is left out: it stops on its
-# failing error-severity test by design.
-ODD_CASES = [n for n in available() if hasattr(jobs, n) and n != "warehouse_build"]
+# rows and repeated keys).
+ODD_CASES = [n for n in available() if hasattr(jobs, n)]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

@@ -135,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every byte of a text counts.  A text that is null or has no letter is ``und`` with
     score 0, as is every text if the model knows no language.  Input columns with these
-    names are replaced.
+    names are replaced.  An empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

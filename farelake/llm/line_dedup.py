@@ -28,12 +28,16 @@ BLANKS = " \t\n\u000b\f\r"
 HASHES = ("hash_a", "hash_b")
 
 
+def ascii_lower(text: Column) -> Column:
+    """A-Z in lower case; other letters stay as they are."""
+    ascii_only = F.octet_length(text) == F.char_length(text)
+    return F.when(ascii_only, F.lower(text)).otherwise(
+        F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def line_key(line: Column) -> Column:
     """The line without surrounding blanks and with A-Z in lower case."""
-    bare = F.btrim(line, F.lit(BLANKS))
-    ascii_only = F.octet_length(bare) == F.char_length(bare)
-    return F.when(ascii_only, F.lower(bare)).otherwise(
-        F.translate(bare, string.ascii_uppercase, string.ascii_lowercase))
+    return ascii_lower(F.btrim(line, F.lit(BLANKS)))
 
 
 def text_lines(text: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.boosting import BoostedTrees, fit_trees
+from farelake.llm.samples import labelled_texts
 from farelake.llm.storage import others
 
 INLINE = set("a abbr b bdi bdo cite code del dfn em font i ins kbd label mark q s samp small span "
@@ -178,18 +179,30 @@ class Page(HTMLParser):
 
 
 def composed_pages(pages: list[str], layouts: int = 3, seed: int = 1) -> list[Page]:
-    """Training pages with known labels, made from the parts of ``pages``."""
+    """Training pages with known labels, made from the parts of ``pages``.
+
+    Where no page marks its article, the unlinked paragraphs and sentences serve as one.
+    """
     draw = random.Random(seed)
     parts: dict[str, list[list[str]]] = {"main": [], "other": []}
-    for source in pages:
-        page = Page(source)
+    parsed = [Page(source) for source in pages]
+    marked = any(re.search("article|main", e.tag) for p in parsed for e in p.elements)
+
+    def is_main(page: Page, at: int, words: str) -> bool:
+        if marked:
+            return re.search("article|main", words) is not None
+        e = page.elements[at]
+        return not e.linked and not re.search("nav|footer|aside|header|form", words) and (
+            e.tag == "p" or e.stops > 1)
+
+    for page in parsed:
         found: dict[str, list[str]] = {"main": [], "other": []}
         for at, run in page.runs:
-            text, words = " ".join("".join(run).split()), ""
-            while at > 0:
-                words, at = f"{page.elements[at].tag} {words}", page.elements[at].parent
+            text, words, up = " ".join("".join(run).split()), "", at
+            while up > 0:
+                words, up = f"{page.elements[up].tag} {words}", page.elements[up].parent
             if text:
-                found["main" if re.search("article|main", words) else "other"].append(html.escape(text))
+                found["main" if is_main(page, at, words) else "other"].append(html.escape(text))
         for kind, texts in found.items():
             if texts:
                 parts[kind].append(texts)
@@ -205,7 +218,7 @@ def composed_pages(pages: list[str], layouts: int = 3, seed: int = 1) -> list[Pa
         return "<ul>" + "".join(f"<li><a href='#'>{short(3)}</a></li>" for _ in range(draw.randint(2, 9))) + "</ul>"
 
     def prose(n: int) -> str:
-        return "".join(f"<p>{draw.choice(draw.choice(parts['main']))[:400]}</p>" for _ in range(n))
+        return "".join(f"<p>{draw.choice(draw.choice(parts['main']))}</p>" for _ in range(n))
 
     def box(tag: str, name: str, inside: str, label: str = "other") -> str:
         attribute = f" {pick('class', 'id')}='{name}'" if name else ""
@@ -213,7 +226,9 @@ def composed_pages(pages: list[str], layouts: int = 3, seed: int = 1) -> list[Pa
 
     made = []
     for texts in parts["main"] * layouts:
-        heading = f"<h1>{texts[0][:60]}</h1>" if draw.random() < 0.7 else ""
+        words = draw.choice(texts).split()
+        first = draw.randrange(len(words))
+        heading = f"<h1>{' '.join(words[first:first + draw.randint(3, 9)])}</h1>" if draw.random() < 0.7 else ""
         body = "".join(f"<{t}>{x}</{t}>" for x in texts for t in [pick("p", "p", "p", "div", "h2", "li")])
         if draw.random() < 0.3:
             body += box("div", pick("ad", "promo", "share", "related"), short(12))
@@ -236,10 +251,9 @@ def composed_pages(pages: list[str], layouts: int = 3, seed: int = 1) -> list[Pa
 
 
 def main_text_model(pages: DataFrame, sample: int = 400) -> BoostedTrees | None:
-    """Fit on layouts composed from ``sample`` pages; None if no page marks its article."""
-    rows = (pages.where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(sample)
-            .select("html").toArrow().column("html").to_pylist())
-    made = composed_pages(rows)
+    """Fit on layouts composed from ``sample`` different pages; None if none holds a sentence."""
+    rows = labelled_texts(pages.select("html", F.lit("page").alias("kind")), "kind", sample, text="html")
+    made = composed_pages(rows["page"].to_pylist() if rows else [])
     if not made:
         return None
     x = np.concatenate([p.features() for p in made])
@@ -253,7 +267,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None) -> DataFrame
     Character references are decoded, white space inside a block becomes one space and
     blocks are joined by one space in page order.  A null or empty page, or one without
     main text, gives an empty text.  Without a model all visible text is kept.  An input
-    column named ``text`` is replaced.
+    column named ``text`` is replaced.  An empty table gives an empty result.
     """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 

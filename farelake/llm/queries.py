@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.decontamination import benchmark_matches
+from farelake.llm.hard_negatives import hard_negatives
 from farelake.llm.language import identify_language, language_model
 from farelake.llm.line_dedup import drop_repeated_lines
 from farelake.llm.main_text import extract_main_text, main_text_model
@@ -15,9 +16,12 @@ from farelake.llm.near_duplicates import near_duplicate_groups
 from farelake.llm.packing import pack_documents
 from farelake.llm.quality import quality_model, score_quality
 from farelake.llm.samples import in_fold
+from farelake.llm.spelling import spelling_variants, word_counts
 from farelake.llm.storage import read_table
-from farelake.llm.vector_search import nearest, quantised
 from farelake.llm.toxicity import score_toxicity, toxicity_model
+from farelake.llm.vantage_trees import near_neighbours
+from farelake.llm.vector_search import nearest
+from farelake.llm.vector_shares import quantised, sound_vectors
 
 REPEATED_LINES_SQL = Path(__file__).with_name("repeated_lines.sql").read_text()
 
@@ -78,10 +82,41 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products for every hundredth vector, against all vectors."""
-    vectors = quantised(read_table(spark, folder, "embeddings"))
+    vectors = quantised(sound_vectors(read_table(spark, folder, "embeddings")), 1024)
     return nearest(vectors, vectors.where("vec_id % 100 = 0"))
 
 
+def neighbouring_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """About the twenty best inner products for every twentieth vector, against all vectors."""
+    vectors = sound_vectors(read_table(spark, folder, "embeddings"))
+    return near_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of five positives of every fiftieth vector.
+
+    Every seventh vector moves to the next of ten labels first, so that some look-alikes
+    carry another label.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = quantised(sound_vectors(read_table(spark, folder, "embeddings"), "label"), 256)
+    vectors = vectors.withColumn("label", label)
+    return hard_negatives(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelling variants among the words of all documents.
+
+    One letter run in 199 loses a letter first, at a place that the document and the run
+    decide, so that every corpus holds misspellings.
+    """
+    h = F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), F.col("run")).cast("binary"))
+    at = (h % F.char_length("run")).cast("int")
+    shorter = F.concat(F.substr("run", F.lit(1), at), F.substr("run", at + 2))
+    run = F.when(h % 199 == 0, shorter).otherwise(F.col("run"))
+    return spelling_variants(word_counts(read_table(spark, folder, "documents"), run))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = read_table(spark, folder, "pages")

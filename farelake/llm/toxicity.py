@@ -134,9 +134,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, per_class: int = 3000) ->
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); other values are left out.
     """
     known = (labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    rows = docs.select("doc_id", "text").join(known, "doc_id")
     counts = dict(known.groupBy("toxic").count().collect())
-    texts = labelled_texts(rows, "toxic", per_class)
+    texts = labelled_texts(docs, "toxic", per_class, known)
     none = pa.array([], pa.string())
     share = counts.get(1, 0) / max(1, sum(counts.values()))
     return fit_toxicity(texts.get(0, none), texts.get(1, none), share)
@@ -146,7 +145,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` with ``toxicity``, the chance of the toxic label (0 to 1).
 
     Reads whole texts; null and empty ones get the score of a text without any known
-    n-gram.  An input column named ``toxicity`` is replaced.
+    n-gram.  An input column named ``toxicity`` is replaced.  An empty table gives an
+    empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -3,26 +3,28 @@
 For a vector ``x`` and a query ``q``, ``q.x = (|q|^2 + |x|^2 - |q-x|^2) / 2``, so distance
 bounds on a ball of vectors bound their products.  Every task builds the tree of its share
 of the vectors: pages of vectors around a centre, with a covering radius, the greatest
-norm and each entry's distance to its parent.  A query visits nodes by their best possible
-product.  The triangle inequality over stored parent distances rules out entries before
-their own distance is computed.  The best of all shares give each query's result.
+norm and each entry's distance to its parent.  Nodes are visited by their best possible
+product with any query of a block, each with only those queries that it may still serve.
+The triangle inequality over stored parent distances rules out entries before their own
+distance is computed, and a page meets all its queries in one matrix product.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farelake.llm.storage import run_folder, stored
+from farelake.llm.vector_shares import Best, ask_shares, ranked
 
-PAGE = 64
-SHARE = 20_000
-QUERY_BLOCK = 2_000
+PAGE = 512
+FAN_OUT = 16
+
+
+def _norms(x: np.ndarray) -> np.ndarray:
+    return np.sqrt((x ** 2).sum(-1))
 
 
 class Node:
@@ -30,119 +32,74 @@ class Node:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, random: np.random.Generator):
         self.centre = vectors.mean(0)
-        apart = np.sqrt(((vectors - self.centre) ** 2).sum(1))
-        self.radius = float(apart.max())
-        self.norm = float(np.sqrt((vectors ** 2).sum(1).max()))
+        apart = _norms(vectors - self.centre)
+        self.radius, self.norm = float(apart.max()), float(_norms(vectors).max())
         self.nodes: list[Node] = []
         if len(ids) > PAGE and self.radius > 0:
-            pivots = vectors[random.choice(len(ids), min(16, len(ids)), replace=False)]
+            pivots = vectors[random.choice(len(ids), min(FAN_OUT, len(ids) // PAGE + 1), replace=False)]
             near = ((pivots ** 2).sum(1) - 2 * vectors @ pivots.T).argmin(1)
-            parts = [np.flatnonzero(near == k) for k in range(len(pivots))]
-            parts = [p for p in parts if len(p)]
+            parts = [p for p in (np.flatnonzero(near == k) for k in range(len(pivots))) if len(p)]
             if len(parts) > 1:
                 self.nodes = [Node(ids[p], vectors[p], random) for p in parts]
-                self.apart = np.array([np.sqrt(((n.centre - self.centre) ** 2).sum()) for n in self.nodes])
+                self.apart = np.array([_norms(n.centre - self.centre) for n in self.nodes])
                 self.radii = np.array([n.radius for n in self.nodes])
                 self.norms = np.array([n.norm for n in self.nodes])
                 return
-        order = np.argsort(apart, kind="stable")
-        self.ids, self.vectors, self.apart = ids[order], vectors[order], apart[order]
+        self.ids, self.vectors, self.apart = ids, vectors, apart
 
 
-def _most(q_norm: float, norm, least_distance):
+def _most(q_norm, norm, least_distance):
     """Upper bound of the product with vectors up to ``norm`` at ``least_distance`` or more."""
     return np.minimum(q_norm * norm, (q_norm ** 2 + norm ** 2 - least_distance ** 2) / 2) + 0.5
 
 
-def search(root: Node, query_id: int, q: np.ndarray, k: int) -> list[tuple[int, int]]:
-    """The ``k`` best ``(score, -id)`` of a tree, the query's own id left out."""
-    best: list[tuple[int, int]] = []
-    length = float(np.sqrt((q ** 2).sum()))
-    line = [(-np.inf, 0, root)]
+def search(root: Node, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Best:
+    """The ``k`` best products of every query with a tree's vectors, its own id left out."""
+    best, lengths = Best(len(queries), k), _norms(queries)
+    everyone = np.arange(len(queries))
+    line = [(-np.inf, 0, root, everyone, np.full(len(queries), np.inf))]
     turn = 0
-    while line and (len(best) < k or -line[0][0] >= best[0][0]):
-        node = heapq.heappop(line)[2]
-        away = float(np.sqrt(((node.centre - q) ** 2).sum()))
-        floor = best[0][0] if len(best) == k else -np.inf
+    while line:
+        _, _, node, rows, bound = heapq.heappop(line)
+        rows = rows[bound >= best.floor[rows]]
+        away = _norms(queries[rows] - node.centre)
+        near = _most(lengths[rows], node.norm, np.maximum(away - node.radius, 0)) >= best.floor[rows]
+        rows, away = rows[near], away[near]
+        if not len(rows):
+            continue
+        length, floor = lengths[rows][:, None], best.floor[rows][:, None]
+        gap = np.abs(away[:, None] - node.apart)
         if node.nodes:
-            bound = _most(length, node.norms, np.maximum(np.abs(away - node.apart) - node.radii, 0))
-            for i in np.flatnonzero(bound >= floor):
-                child = node.nodes[i]
-                gap = max(float(np.sqrt(((child.centre - q) ** 2).sum())) - child.radius, 0.0)
-                reach = float(_most(length, child.norm, gap))
-                if reach >= floor:
+            reach = _most(length, node.norms, np.maximum(gap - node.radii, 0))
+            for i, child in enumerate(node.nodes):
+                served = reach[:, i] >= floor[:, 0]
+                if served.any():
                     turn += 1
-                    heapq.heappush(line, (-reach, turn, child))
+                    heapq.heappush(line, (-reach[served, i].max(), turn, child, rows[served], reach[served, i]))
             continue
-        close = _most(length, node.norm, np.abs(away - node.apart)) >= floor
-        ids, scores = node.ids[close], node.vectors[close] @ q
-        for score, i in sorted(zip(scores.tolist(), (-ids).tolist()), reverse=True):
-            if -i == query_id:
-                continue
-            if len(best) < k:
-                heapq.heappush(best, (int(score), i))
-            elif (score, i) > best[0]:
-                heapq.heapreplace(best, (int(score), i))
-            else:
-                break
+        columns = (_most(length, node.norm, gap) >= floor).any(0)
+        ids = node.ids[columns]
+        scores = queries[rows] @ node.vectors[columns].T
+        scores[query_ids[rows][:, None] == ids] = -np.inf
+        best.add(rows, scores, ids)
     return best
 
 
-def quantised(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and ``floor(scale * x)`` of each component, as ``vector``.
-
-    Vectors that are null, empty or hold a null or non-finite component are left out, as
-    are rows without an id.
-    """
-    x = F.col("embedding").cast("array<double>")
-    bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    return (vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & ~bad)
-            .select("vec_id", F.transform(x, lambda v: F.floor(v * scale).cast("double")).alias("vector")))
-
-
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every query, exactly.
 
     Both frames have ``vec_id`` and ``vector`` (whole numbers as doubles).  Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.  A
     query is not its own result.  Vectors of another length than the query's don't take
-    part, repeated rows count once.
+    part, repeated rows count once.  An empty table gives an empty result.
     """
-    folder = run_folder(vectors.sparkSession, "vector-search")
-    vectors = stored(vectors.distinct(), folder, "vectors")
-    queries = stored(queries.distinct(), folder, "queries")
-    shares = vectors.count() // SHARE + 1
-    blocks = queries.count() // QUERY_BLOCK + 1
-    member = vectors.select(
-        F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("long").alias("share"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), "vec_id", "vector")
-    asked = queries.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))).alias("share"),
-        F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), "vec_id", "vector")
-
-    def arrays(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids and vectors, one pair of arrays for each vector length."""
-        ids = table.column("vec_id").to_numpy()
-        lists = table.column("vector").combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        for n in np.unique(lengths):
-            rows = np.flatnonzero(lengths == n)
-            yield ids[rows], lists.take(pa.array(rows)).flatten().to_numpy().reshape(-1, n)
-
-    def answer(candidates: pa.Table, questions: pa.Table) -> pa.Table:
-        out = []
-        trees = {v.shape[1]: Node(i, v, np.random.default_rng(5)) for i, v in arrays(candidates)}
-        for ids, rows in arrays(questions):
-            if root := trees.get(rows.shape[1]):
-                out += [(q, -i, s) for q, row in zip(ids.tolist(), rows)
-                        for s, i in search(root, q, row, k)]
-        return pa.table({n: pa.array([r[j] for r in out], pa.int64())
-                         for j, n in enumerate(("query_id", "vec_id", "score"))})
-
-    found = (member.groupBy("share", "block").cogroup(asked.groupBy("share", "block"))
-             .applyInArrow(answer, "query_id long, vec_id long, score long"))
-    best = F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("less"), "vec_id")))
-    return (found.groupBy("query_id").agg(F.slice(best, 1, k).alias("best"))
-            .select("query_id", F.posexplode("best").alias("at", "one"))
-            .select("query_id", (F.col("at") + 1).alias("rank"), "one.vec_id",
-                    (-F.col("one.less")).alias("score")))
+    def answer(members: pa.Table, x: np.ndarray, asked: pa.Table, q: np.ndarray) -> dict[str, np.ndarray]:
+        root = Node(members.column("vec_id").to_numpy(), x, np.random.default_rng(5))
+        ids = asked.column("vec_id").to_numpy()
+        best = search(root, ids, q, k)
+        at = best.found()
+        return {"query_id": ids[at[0]], "vec_id": best.ids[at], "score": best.scores[at].astype(np.int64)}
+
+    found = ask_shares(vectors.select("vec_id", "vector"), queries.select("vec_id", "vector"), answer,
+                       "query_id long, vec_id long, score long")
+    return ranked(found, k, "query_id").select("query_id", "rank", "vec_id", "score")

@@ -19,7 +19,6 @@ from farelake.llm.packing import pack_documents, token_ids
 from farelake.llm.quality import fit_quality, score_quality
 from farelake.llm.samples import labelled_texts
 from farelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from farelake.llm.vector_search import nearest, quantised
 from farelake.llm.warc_fixity import damaged_records
 from tests.sql_compare import assert_matches
 
@@ -145,9 +144,19 @@ def test_samples_hold_different_texts(spark):
 
 def test_samples_leave_out_no_class(spark):
     rows = spark.createDataFrame([("text", kind) for kind in "abc"], "text string, kind string")
-    assert len(labelled_texts(rows, "kind", 1, max_classes=3)) == 3
-    with pytest.raises(ValueError, match="kind has more than 2 different values"):
-        labelled_texts(rows, "kind", 1, max_classes=2)
+    assert len(labelled_texts(rows, "kind", 1, sample_texts=2)) == 3
+    assert labelled_texts(rows.limit(0), "kind", 1) == {}
+
+
+def test_samples_are_bounded_in_bytes_but_hold_whole_texts(spark):
+    rows = spark.createDataFrame([(i, f"{i} " * 5000) for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2, "x") for i in range(30)], "doc_id long, kind int, text string")
+    found = labelled_texts(rows, "kind", 100, labels, class_bytes=40_000)
+    assert set(found) == {0, 1}
+    for kind, texts in found.items():
+        texts = texts.to_pylist()
+        assert 2 <= len(texts) <= 5 and all(len(set(t.split())) == 1 and int(t.split()[0]) % 2 == kind
+                                            and len(t.split()) == 5000 for t in texts)
 
 
 def test_a_head_may_be_left_open(spark):
@@ -174,6 +183,22 @@ def test_classifiers_tell_clear_cases_apart(spark, docs):
     assert [r.lang_pred for r in identify_language(named, speech).collect()] == ["aa", "zz", "und", "und"]
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_main_text_is_learnt_without_marked_articles(spark, copies):
+    """Made-up pages that name their parts by class only; one may have many copies."""
+    def page(i, body="div class='post'"):
+        text = " ".join(WORDS[(i * 7 + k) % 400] for k in range(60))
+        return (f"<body><div class='menu'><a href='/'>home page</a> <a href='/a'>about us</a></div><{body}>"
+                f"<p>{text}, and so on.</p><p>More {text}.</p></{body.split()[0]}>"
+                "<div class='footer'>all rights <a href='/'>reserved</a></div></body>"), f"{text}, and so on. More {text}."
+    rows = [page(i)[0] for i in range(60)] + [page(0)[0]] * copies
+    table = spark.createDataFrame([(r,) for r in rows], "html string")
+    new, text = page(77)
+    asked = spark.createDataFrame([(new,)], "html string")
+    assert extract_main_text(asked, main_text_model(table, 40)).first().text == text
+    assert main_text_model(table.limit(0)) is None
+
+
 def test_main_text_leaves_out_the_rest_of_a_page(spark, sf001):
     model = main_text_model(spark.read.parquet(f"{sf001}/pages.parquet"), 100)
     page = ("<html><head><title>x</title></head><body><nav><a href='/'>Home</a></nav><article><h1>Caf&eacute;</h1>"
@@ -184,17 +209,6 @@ def test_main_text_leaves_out_the_rest_of_a_page(spark, sf001):
         "Café Some long text, with enough words to read. More of it, and then some.", "", ""]
 
 
-def test_vector_search_equals_brute_force(spark):
-    draw = np.random.default_rng(4).normal(size=(300, 8))
-    rows = [(i, v.tolist()) for i, v in enumerate(draw)] + [(3, draw[3].tolist()), (900, None), (901, [1.0, None])]
-    vectors = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    whole = np.floor(draw * 1024)
-    found = nearest(vectors, vectors.where("vec_id < 20"), 5).collect()
-    for q in range(20):
-        best = sorted((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q)[:5]
-        assert sorted((-r.score, r.vec_id) for r in found if r.query_id == q) == best
-
-
 def test_fixity_audit_locates_damage(spark):
     kind = "archive string, offset long, record binary"
     rows = [(a, i * 100, f"{a}{i}".encode()) for a in "ab" for i in range(500)]

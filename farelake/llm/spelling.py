@@ -1,10 +1,11 @@
 """Groups spelling variants: words that differ by one letter from a far commoner one.
 
-One edit changes a word's length by at most one, and its letter counts by at most two in
-squared distance.  So words go into blocks of equal length, and blocks of equal or
-adjacent lengths meet in pairs.  A pair of blocks is one task of bounded size: the matrix
-product of the two blocks' letter counts gives all squared distances at once.  Only pairs
-of words at two or less are compared letter by letter.
+One edit changes a word's length by at most one, its number of letters from any set by at
+most one, and all its letter counts by at most two in squared distance.  So words go into
+blocks by length and by their letters from two sets, and only blocks next to one another
+meet.  A pair of blocks is one task of bounded size: the matrix product of the two blocks'
+letter counts gives all squared distances at once.  Only pairs of words at two or less are
+compared letter by letter.
 """
 
 from __future__ import annotations
@@ -21,30 +22,32 @@ from farelake.llm.storage import run_folder, stored
 BLOCK_WORDS = 4_096
 BLOCK_LETTERS = 1 << 20
 COUNTS = 32
-ROWS = 512
+ROWS = 128
+# Pairs of blocks in one task, about; their rows are few, but their work isn't.
+TASK_PAIRS = 40
+# Two halves of the alphabet that cut one another in half.
+SETS = {"odd": "acegikmoqsuwy", "early": "abcdefghijklm"}
+# How an edit can change length, odd and early letters, each pair of blocks taken once.
+STEPS = [(0, 0, 0), (0, 0, 1), (0, 1, -1), (0, 1, 0), (0, 1, 1), (1, 0, 0), (1, 0, 1), (1, 1, 0), (1, 1, 1)]
 
 
-def letter_runs(text: Column) -> Column:
-    """Maximal runs of Latin letters, A-Z in lower case; accented letters stay as they are."""
-    return F.filter(F.split(ascii_lower(text), "[^a-zÀ-ÿ]+"), lambda w: w != "")
-
-
-def word_counts(docs: DataFrame, run: Column, least_length: int = 6, least_count: int = 5) -> DataFrame:
+def word_counts(docs: DataFrame, word: Column, least_length: int = 6, least_count: int = 5) -> DataFrame:
     """``word`` and ``n``, its occurrences in all texts.
 
-    ``run`` gives the word that a letter run of a document stands for, from the columns
-    ``doc_id`` and ``run``.
+    A run is a maximal run of Latin letters with A-Z in lower case; accented letters stay
+    as they are.  ``word`` gives the word that a run stands for, from the columns
+    ``doc_id`` and ``run``, and is no longer than the run.
     """
-    return (docs.select("doc_id", F.explode(letter_runs(F.col("text"))).alias("run"))
-            .where(F.char_length("run") >= least_length).select(run.alias("word"))
+    runs = docs.select("doc_id", F.explode(F.split(ascii_lower(F.col("text")), "[^a-zÀ-ÿ]+")).alias("run"))
+    return (runs.where(F.char_length("run") >= least_length).select(word.alias("word"))
             .where(F.char_length("word") >= least_length)
             .groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count))
 
 
-def _letters(words: pa.Array, length: int) -> np.ndarray:
+def _letters(words: pa.Array) -> np.ndarray:
     """Code points of words of one length, a row each."""
     text = "".join(words.to_pylist())
-    return np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(-1, length)
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(words), -1)
 
 
 def _counts(letters: np.ndarray) -> np.ndarray:
@@ -66,11 +69,13 @@ def one_edit(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def near_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``a`` and ``b``, letters of equally long words each, that are one edit apart."""
     x, y = _counts(a), _counts(b)
-    x_size, y_size = (x ** 2).sum(1), (y ** 2).sum(1)
+    ones = lambda z: np.ones((len(z), 1), np.float32)
+    square = lambda z: (z ** 2).sum(1, keepdims=True)
+    # One product gives |x|^2 + |y|^2 - 2xy for all pairs.
+    x, y = np.hstack((x, square(x), ones(x))), np.hstack((-2 * y, ones(y), square(y))).T.copy()
     found = []
     for i in range(0, len(a), ROWS):
-        apart = x_size[i:i + ROWS, None] + y_size - 2 * (x[i:i + ROWS] @ y.T)
-        left, right = np.nonzero(apart <= 2.5)
+        left, right = np.divmod(np.flatnonzero(x[i:i + ROWS] @ y <= 2.5), len(b))
         step = BLOCK_LETTERS // a.shape[1] + 1
         for k in range(0, len(left), step):
             p, q = left[k:k + step] + i, right[k:k + step]
@@ -80,44 +85,42 @@ def near_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def block_pairs(blocks: DataFrame) -> DataFrame:
-    """Every pair of blocks whose words may be near: equal or adjacent lengths, once each."""
-    first = blocks.select("length", F.col("block").alias("left"))
-    second = blocks.select(F.col("length").alias("other"), F.col("block").alias("right"))
-    equal = first.join(second, F.col("length") == F.col("other")).where(F.col("left") <= F.col("right"))
-    return equal.union(first.join(second, F.col("length") + 1 == F.col("other")))
+    """``one`` and ``two``: every pair of blocks whose words may be near, once each."""
+    steps = F.explode(F.array(*[F.array(*map(F.lit, step)) for step in STEPS]))
+    block = F.struct("length", *SETS, "block")
+    ahead = F.struct(*[(F.col(c) + F.col("step")[i]).alias(c) for i, c in enumerate(("length", *SETS))])
+    first = blocks.select("*", block.alias("one"), steps.alias("step")).select("one", "step", ahead.alias("at"))
+    second = blocks.select(F.struct("length", *SETS).alias("at"), block.alias("two"))
+    once = (F.array_max(F.transform("step", F.abs)) > 0) | (F.col("one.block") <= F.col("two.block"))
+    return first.join(second, "at").where(once).select("one", "two", (F.col("one") == F.col("two")).alias("alone"))
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, folder: str) -> DataFrame:
     """``word``, ``near`` and ``near_n`` for all words one edit apart, in both directions.
 
     ``words`` has distinct values of ``word`` with their ``n``.
     """
+    among = {c: (F.char_length("word") - F.char_length(F.translate("word", letters, ""))).alias(c)
+             for c, letters in SETS.items()}
+    words = words.select("word", "n", F.char_length("word").alias("length"), *among.values())
     room = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(BLOCK_LETTERS / F.col("length"))))
-    words = words.select("word", "n", F.char_length("word").alias("length"))
-    sizes = words.groupBy("length").agg(F.count(F.lit(1)).alias("n")).select(
-        "length", F.ceil(F.col("n") / room).cast("int").alias("blocks"))
-    pairs = block_pairs(sizes.select("length", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
-    placed = words.join(sizes, "length").select(
-        F.struct("length", F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int").alias("block")).alias("at"),
-        "word", "n")
-
-    def sent(length: str, block: str, second: bool) -> DataFrame:
-        at = F.struct(F.col(length).alias("length"), F.col(block).alias("block"))
-        return placed.join(pairs.select("*", at.alias("at")), "at").select(
-            "length", "left", "other", "right", F.lit(second).alias("second"), "word", "n")
-
-    alone = "length = other AND left = right"
-    sides = sent("length", "left", False).union(sent("other", "right", True).where(f"NOT ({alone})"))
+    sizes = words.groupBy("length", *SETS).agg(F.count(F.lit(1)).alias("n")).select(
+        "length", *SETS, F.ceil(F.col("n") / room).cast("int").alias("blocks"))
+    numbered = sizes.select("length", *SETS, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = stored(block_pairs(numbered).withColumn("pair", F.monotonically_increasing_id()), folder, "pairs")
+    block = F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int").alias("block")
+    placed = words.join(sizes, ["length", *SETS]).select(F.struct("length", *SETS, block).alias("at"), "word", "n")
+
+    def sent(side: str) -> DataFrame:
+        return placed.join(pairs.withColumnRenamed(side, "at"), "at").select(
+            "pair", "alone", F.lit(side == "two").alias("second"), "word", "n")
 
     def compared(table: pa.Table) -> pa.Table:
-        short, long = table.column("length")[0].as_py(), table.column("other")[0].as_py()
-        alone = short == long and table.column("left")[0] == table.column("right")[0]
-        second = table.column("second").to_numpy()
-        parts = [table.filter(pa.array(~second)), table if alone else table.filter(pa.array(second))]
+        alone, second = table.column("alone")[0].as_py(), table.column("second").to_numpy()
+        parts = [table, table] if alone else [table.filter(pa.array(second == side)) for side in (False, True)]
         if not all(len(p) for p in parts):
             return empty
-        a, b = (_letters(p.column("word").combine_chunks(), n) for p, n in zip(parts, (short, long)))
-        left, right = near_pairs(a, b)
+        left, right = near_pairs(*(_letters(p.column("word").combine_chunks()) for p in parts))
         if alone:
             left, right = left[left < right], right[left < right]
         one, two = (p.take(pa.array(at)) for p, at in zip(parts, (left, right)))
@@ -126,8 +129,9 @@ def near_words(words: DataFrame) -> DataFrame:
 
     empty = pa.table({"word": pa.array([], pa.string()), "near": pa.array([], pa.string()),
                       "near_n": pa.array([], pa.int64())})
-    return sides.groupBy("length", "left", "other", "right").applyInArrow(
-        compared, "word string, near string, near_n long")
+    sides = sent("one").union(sent("two").where("NOT alone"))
+    tasks = pairs.count() // TASK_PAIRS + 1
+    return sides.repartition(tasks, "pair").groupBy("pair").applyInArrow(compared, "word string, near string, near_n long")
 
 
 def with_roots(forms: DataFrame, folder: str) -> DataFrame:
@@ -161,7 +165,7 @@ def spelling_variants(words: DataFrame, times: int = 5) -> DataFrame:
     """
     folder = run_folder(words.sparkSession, "spelling")
     words = stored(words.select("word", "n"), folder, "words")
-    best = (near_words(words).groupBy("word").agg(
+    best = (near_words(words, folder).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best")))
     common = -F.col("best.less") >= times * F.col("n")
     forms = stored(words.join(best, "word", "left").select(

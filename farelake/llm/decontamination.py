@@ -1,12 +1,15 @@
 """Finds passages of a benchmark in documents, with DataFrame functions only.
 
-1. Every place where a document and a benchmark item share a word shingle is found.
-2. A window as long as the item is laid at each of these places from which enough
-   shared shingles follow for the least similarity.  A window that begins elsewhere is
-   no better than the one at the next shared shingle, so no match is missed.
-3. Windows are confirmed by the weighted similarity of their word shingles, the weight
-   of a shingle being how often it occurs.  Of equally similar ones, the one with the
-   closest 64-bit SimHash fingerprint over its weighted words is reported.
+1. Windows as long as a benchmark item are laid where a document shares enough word
+   shingles with it.  A window that begins elsewhere is no better than the one at the next
+   shared shingle.  Equal windows of a document count once.
+2. Every window gets a 64-bit SimHash fingerprint.  Fingerprints are cut into blocks, and
+   those within a radius must agree with an item's in one block but for a few bits.  An
+   index of the items by such blocks gives all items within the radius.
+3. These candidates are confirmed by the weighted similarity of word shingles, the weight
+   of a shingle being how often it occurs.  Edits at a passage's end can move its
+   fingerprint out of the radius, so a window is also compared with the item it was laid
+   for.  The radius thus loses no match.
 """
 
 from __future__ import annotations
@@ -16,11 +19,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.storage import others, run_folder, stored
+from farelake.llm.storage import run_folder, stored, without_ids
 from farelake.operators.joins import bounded_broadcast
 
-COUNTER_BITS = 16
-ONES = 0x0001_0001_0001_0001  # the lowest bit of each of four 16-bit counters
+BLOCKS = 4
+BLOCK_BITS = 16
+ONES = 0x0000_0001_0000_0001  # the lowest bit of each of two 32-bit counters
+HALF = 0x4000_0000
 
 
 def text_words(text: Column) -> Column:
@@ -35,23 +40,48 @@ def shingles(words: Column, size: int) -> Column:
         *[F.get(words, i + k) for k in range(size)])), F.array().cast("array<long>"))
 
 
-def simhash(words: Column) -> Column:
-    """64-bit fingerprint: the majority of the words' hash bits at each place.
+def simhash(hashes: Column) -> Column:
+    """64-bit fingerprint: the majority of the word hashes' bits at each place.
 
-    Bits ``k``, ``k+16``, ``k+32`` and ``k+48`` are counted together in the four
-    16-bit parts of one long, so sixteen sums count all 64 bits.  Holds for up to
-    16,383 words.
+    Bits ``k`` and ``k+32`` are counted together in the two 32-bit parts of one long, so 32
+    sums count all 64 bits, for up to a billion words.
     """
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    room = (F.lit(0x3FFF) - F.floor(F.size(words) / 2)) * F.lit(ONES)
+    room = (F.lit(HALF - 1) - F.floor(F.size(hashes) / 2)) * F.lit(ONES)
 
     def places(k: int) -> Column:
         total = F.aggregate(hashes, F.lit(0).cast("long"), lambda acc, h: acc + F.shiftrightunsigned(
             h, k).bitwiseAND(F.lit(ONES)))
-        majority = F.shiftrightunsigned(total + room, 14).bitwiseAND(F.lit(ONES))
-        return F.shiftleft(majority, k)
+        return F.shiftleft(F.shiftrightunsigned(total + room, 30).bitwiseAND(F.lit(ONES)), k)
 
-    return reduce(Column.bitwiseOR, [places(k) for k in range(COUNTER_BITS)])
+    return reduce(Column.bitwiseOR, [places(k) for k in range(32)])
+
+
+def fingerprint_blocks(fingerprint: Column) -> Column:
+    """The fingerprint cut into blocks."""
+    return F.array(*[F.shiftrightunsigned(fingerprint, BLOCK_BITS * b).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
+                     for b in range(BLOCKS)])
+
+
+def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
+    """``window`` and ``item`` of all fingerprints (column ``print``) at most ``radius`` bits apart.
+
+    Some block of such a pair differs in at most ``radius // BLOCKS`` bits.  The index holds
+    each block of an item with up to half of these bits changed, and a window looks up its
+    own blocks with the others changed.
+    """
+    bits = radius // BLOCKS
+
+    def lookups(table: DataFrame, most: int) -> DataFrame:
+        near = [m for m in range(1 << BLOCK_BITS) if m.bit_count() <= most]
+        changed = F.transform(F.lit(near), lambda m: F.col("value").bitwiseXOR(m.cast("long")))
+        return (table.select("*", F.posexplode(fingerprint_blocks(F.col("print"))).alias("block", "value"))
+                .withColumn("value", F.explode(changed)))
+
+    index = lookups(items.select("item", "print"), bits - bits // 2).withColumnRenamed("print", "item_print")
+    return (lookups(windows.select("window", "print"), bits // 2)
+            .join(bounded_broadcast(index), ["block", "value"])
+            .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+            .select("window", "item").distinct())
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -63,7 +93,7 @@ def weighted_similarity(a: Column, b: Column) -> Column:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5,
-                      similarity: float = 0.8) -> DataFrame:
+                      similarity: float = 0.8, radius: int = 11) -> DataFrame:
     """Documents with a window of an item's length that is at least ``similarity`` like it.
 
     ``docs`` needs ``doc_id`` and ``text``; ``benchmark`` ``item_id`` and ``text``.
@@ -74,18 +104,19 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5,
     end of a document a window may be shorter than the item.
     """
     folder = run_folder(docs.sparkSession, "decontamination")
+    hashed = lambda text: F.transform(text_words(text), lambda w: F.xxhash64(w))
     items = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
-             .distinct().select("item_id", text_words(F.col("text")).alias("words"))
-             .withColumn("item_shingles", shingles(F.col("words"), size))
-             .where(F.size("item_shingles") > 0)
-             .withColumn("item_print", simhash(F.col("words")))
+             .distinct().withColumn("seeds", shingles(text_words(F.col("text")), size))
+             .where(F.size("seeds") > 0)
+             .select("item_id", "seeds", hashed(F.col("text")).alias("words"))
+             .withColumn("print", simhash(F.col("words")))
              .withColumn("item", F.monotonically_increasing_id()))
     items = stored(items, folder, "items")
 
-    n_shingles = F.size("item_shingles")
+    n_shingles = F.size("seeds")
     seeds = items.select("item", n_shingles.alias("n_shingles"), F.greatest(
         F.ceil(n_shingles * similarity - 1e-6), F.lit(1)).cast("int").alias("least"),
-        F.explode(F.array_distinct("item_shingles")).alias("shingle"))
+        F.explode(F.array_distinct("seeds")).alias("shingle"))
     known = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
              .select("doc_id", "text", F.xxhash64("text").alias("digest")))
     enough = F.filter("places", lambda at, i: F.get(
@@ -100,19 +131,30 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5,
             .where(F.size("starts") > 0))
     hits = stored(hits, folder, "hits")
 
-    laid = (known.join(hits, ["doc_id", "digest"])
-            .select("doc_id", "item", "starts", "length", text_words(F.col("text")).alias("words"))
-            .select("doc_id", "item", F.explode(F.transform("starts", lambda at: F.struct(
-                at.alias("start"), F.slice("words", at + 1, F.col("length")).alias("words")))).alias("window"))
-            .select("doc_id", "item", "window.start", "window.words")
-            .withColumn("doc_shingles", shingles(F.col("words"), size)))
-    laid = stored(laid, folder, "windows")
-    found = (laid.join(items.select("item", "item_id", "item_print", "item_shingles"), "item")
-             .withColumn("similarity", weighted_similarity(F.col("doc_shingles"),
-                                                           F.col("item_shingles")))
+    held = stored(known.join(hits.select("doc_id", "digest").distinct(), ["doc_id", "digest"])
+                  .select("doc_id", "digest", hashed(F.col("text")).alias("words")).distinct(), folder, "held")
+    cut = lambda at, length: F.slice("words", at + 1, length)
+    different = (held.join(hits, ["doc_id", "digest"])
+                 .select("doc_id", "digest", "item", "length", F.explode(F.transform("starts", lambda at: F.struct(
+                     F.xxhash64(cut(at, F.col("length"))).alias("content"), at.alias("start")))).alias("at"))
+                 .groupBy("doc_id", "digest", "item", "length", "at.content").agg(F.min("at.start").alias("start"))
+                 .groupBy("doc_id", "digest").agg(F.collect_list(F.struct("item", "start", "length")).alias("laid")))
+    windows = (held.join(different, ["doc_id", "digest"])
+               .select("doc_id", F.explode(F.transform("laid", lambda w: F.struct(
+                   w["item"].alias("item"), w["start"].alias("start"),
+                   cut(w["start"], w["length"]).alias("words")))).alias("at"))
+               .select("doc_id", "at.*").withColumn("print", simhash(F.col("words")))
+               .withColumn("window", F.monotonically_increasing_id()))
+    windows = stored(windows, folder, "windows")
+
+    pairs = within_radius(windows, items, radius).union(windows.select("window", "item")).distinct()
+    of_item = items.select("item", "item_id", F.col("words").alias("item_words"), F.col("print").alias("item_print"))
+    found = (pairs.join(windows.drop("item"), "window").join(of_item, "item")
+             .withColumn("similarity", weighted_similarity(shingles(F.col("words"), size),
+                                                           shingles(F.col("item_words"), size)))
              .where(F.col("similarity") >= similarity)
              .withColumn("n_words", F.size("words"))
-             .withColumn("distance", F.bit_count(simhash(F.col("words")).bitwiseXOR(F.col("item_print")))))
+             .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))))
     best = F.max(F.struct("similarity", (-F.col("distance")).alias("closeness"),
                           (-F.col("start")).alias("before"), "n_words")).alias("best")
     return (found.groupBy("doc_id", "item_id").agg(best)
@@ -122,6 +164,4 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that :func:`benchmark_matches` finds; same columns."""
-    found = benchmark_matches(docs, benchmark, **options).select(F.col("doc_id").alias("_found"))
-    return (docs.join(found.distinct(), F.col("doc_id") == F.col("_found"), "left_anti")
-            .select(*others(docs)))
+    return without_ids(docs, benchmark_matches(docs, benchmark, **options))

@@ -27,6 +27,10 @@ BLANKS = " \t\n\u000b\f\r"
 
 HASHES = ("hash_a", "hash_b")
 
+# The most common lines, whose owners are sent to every task, so that the documents of one
+# such line needn't meet in one.
+COMMON_LINES = 1_000
+
 
 def ascii_lower(text: Column) -> Column:
     """A-Z in lower case; other letters stay as they are."""
@@ -46,7 +50,11 @@ def text_lines(text: Column) -> Column:
 
 
 class LineRuns:
-    """The runs of one corpus, kept as bucketed tables over shared files."""
+    """The runs of one corpus, kept as bucketed tables over shared files.
+
+    A run has ``hash_a``, ``hash_b``, ``owner`` and ``times``, how many lines of its batch
+    were equal.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, fan_in: int = 2,
                  buckets: int | None = None):
@@ -67,7 +75,7 @@ class LineRuns:
         self.levels[level].append(name)
 
     def add(self, first_seen: DataFrame) -> None:
-        """Add a batch's ``(hash_a, hash_b, owner)`` rows, one per line.
+        """Add a batch's ``(hash_a, hash_b, owner, times)`` rows, one per line.
 
         Lines that an earlier batch holds keep their earlier owner.
         """
@@ -95,6 +103,15 @@ class LineRuns:
         self.levels = []
 
 
+def _with_owners(lines: DataFrame, owners: DataFrame, folder: str) -> DataFrame:
+    """``lines`` with the ``owner`` of each."""
+    common = stored(owners.where("times > 1").orderBy(F.desc("times"), *HASHES).limit(COMMON_LINES)
+                    .select(*HASHES, "owner"), folder, "common")
+    rare = lines.join(F.broadcast(common), list(HASHES), "left_anti")
+    return lines.join(F.broadcast(common), list(HASHES)).unionByName(
+        rare.join(owners.select(*HASHES, "owner"), list(HASHES)))
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
                         fan_in: int = 2) -> DataFrame:
     """Keep each line of at least ``min_chars`` characters in one document only.
@@ -133,23 +150,20 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
             batch = batch.where(F.col("doc_id") > low)
         if high is not None:
             batch = batch.where(F.col("doc_id") <= high)
-        runs.add(batch.groupBy(*HASHES).agg(F.min("doc_id").alias("owner")))
+        runs.add(batch.groupBy(*HASHES).agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("times")))
 
     dropped = stored(
-        lines.join(runs.owners(), list(HASHES)).where("doc_id <> owner")
-             .groupBy("doc_id", "version").agg(F.collect_set("position").alias("positions")),
-        folder, "dropped").select(F.col("doc_id").alias("_id"), F.col("version").alias("_version"),
-                                  F.col("positions").alias("_positions"))
+        _with_owners(lines, runs.owners(), folder).where("doc_id <> owner")
+        .groupBy("doc_id", "version").agg(F.collect_set("position").alias("positions")), folder, "dropped")
     runs.forget()
 
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_positions")
-    text = F.when(F.col("_positions").isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n"))
-    return (docs.join(dropped, (F.col("doc_id") == F.col("_id"))
-                      & (F.xxhash64("text") == F.col("_version")), "left")
-                .withColumn("_lines", text_lines(F.col("text")))
-                .select(*[text.alias(c) if c == "text" else F.col(f"`{c}`")
-                          for c in others(docs, "n_lines", "n_dropped")],
-                        F.size("_lines").cast("long").alias("n_lines"),
-                        F.coalesce(F.size("_positions"), F.lit(0)).cast("long")
-                        .alias("n_dropped")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "positions")
+    text = F.when(F.col("positions").isNull(), F.col("row.text")).otherwise(
+        F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("version"))
+    return (rows.join(dropped, ["doc_id", "version"], "left")
+            .withColumn("lines", text_lines(F.col("row.text")))
+            .select(*[text.alias(c) if c.lower() == "text" else F.col(f"row.`{c}`")
+                      for c in others(docs, "n_lines", "n_dropped")],
+                    F.size("lines").cast("long").alias("n_lines"),
+                    F.coalesce(F.size("positions"), F.lit(0)).cast("long").alias("n_dropped")))

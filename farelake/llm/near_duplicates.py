@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.components import connected_components
 from farelake.llm.shingles import PLACES, min_max_signatures, mixed, shingle_sets
-from farelake.llm.storage import others, run_folder, stored
+from farelake.llm.storage import run_folder, stored, without_ids
 from farelake.llm.text_bytes import text_blocks
 
 BAND_ROWS = 6
@@ -222,6 +222,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     ``doc_id``, all stay if one of them does.
     """
     groups = near_duplicate_groups(docs, words, percent)
-    gone = (groups.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_gone"))
-            .agg(F.max("kept").alias("_kept")).where("NOT _kept"))
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti").select(*others(docs))
+    gone = (groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"))
+            .where("NOT kept"))
+    return without_ids(docs, gone)

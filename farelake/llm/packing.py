@@ -62,6 +62,18 @@ def token_ids(ranks: bytes, text: str) -> np.ndarray:
         return np.concatenate([*parts, encode(text[at:])])
 
 
+def two_between(pieces: list[tuple[int, int]], least: int, most: int) -> list[tuple[int, int]] | None:
+    """Two pieces whose lengths add up to ``least`` to ``most`` tokens."""
+    held = sorted(pieces)
+    i, j = 0, len(held) - 1
+    while i < j:
+        both = held[i][0] + held[j][0]
+        if least <= both <= most:
+            return [held[i], held[j]]
+        i, j = (i + 1, j) if both < least else (i, j - 1)
+    return None
+
+
 class Sequences:
     """Sequences of one group: their pieces, lengths and free room."""
 
@@ -125,9 +137,8 @@ class Sequences:
                 held = self.pieces[s]
                 out = max(([q] for q in held if 0 < p[0] - q[0] <= room),
                           key=lambda x: p[0] - x[0][0], default=None)
-                if out is None and len(held) <= 40:
-                    out = next(([q, r] for i, q in enumerate(held) for r in held[:i]
-                                if 0 < p[0] - q[0] - r[0] <= room), None)
+                if out is None:
+                    out = two_between(held, p[0] - room, p[0] - 1)
                 if out:
                     self.change(low, [p], out)
                     self.change(s, out, [p])
@@ -137,8 +148,8 @@ class Sequences:
     def improve(self, effort: int = 300) -> None:
         """Empty the least filled sequences into the others.
 
-        A step is tried against up to ``effort`` underfull sequences; the search ends
-        when the emptiest sequence can't give anything away.
+        A step is tried against the ``effort`` emptiest sequences, then against all other
+        underfull ones; the search ends when the emptiest sequence can't give anything away.
         """
         for _ in range(len(self.pieces)):
             under = sorted((s for r in range(1, self.capacity) for s in self.by_room[r]),
@@ -146,7 +157,8 @@ class Sequences:
             if len(under) < 2 or sum(self.room[s] for s in under) < self.capacity:
                 return  # the free room of all is less than one sequence
             low = under[0]
-            while self.pieces[low] and self._step(low, under[1:effort + 1]):
+            while self.pieces[low] and (self._step(low, under[1:effort + 1])
+                                        or self._step(low, under[effort + 1:])):
                 pass
             if self.pieces[low]:
                 return

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.session import run_folder
 
@@ -29,4 +30,13 @@ def others(df: DataFrame, *taken: str) -> list[str]:
     return [c for c in df.columns if c.lower() not in names]
 
 
-__all__ = ["others", "read_table", "run_folder", "stored"]
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``; all columns, whatever their names.
+
+    Rows without a ``doc_id`` stay.
+    """
+    rows = docs.select(F.struct("*").alias("row"), "doc_id")
+    return rows.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
+
+
+__all__ = ["others", "read_table", "run_folder", "stored", "without_ids"]

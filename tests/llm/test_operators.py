@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -10,12 +11,12 @@ import pyarrow as pa
 import pytest
 
 from farelake.llm import queries
-from farelake.llm.decontamination import benchmark_matches, drop_contaminated
+from farelake.llm.decontamination import benchmark_matches, drop_contaminated, within_radius
 from farelake.llm.language import fit_language, identify_language
 from farelake.llm.line_dedup import drop_repeated_lines
 from farelake.llm.main_text import extract_main_text, main_text_model
 from farelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from farelake.llm.packing import pack_documents, token_ids
+from farelake.llm.packing import pack_documents, token_ids, two_between
 from farelake.llm.quality import fit_quality, score_quality
 from farelake.llm.samples import labelled_texts
 from farelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
@@ -111,6 +112,56 @@ def test_changed_benchmark_passages_match_brute_force(spark):
     assert found == pytest.approx(expected) and 50 < len(found) < 240
 
 
+def test_a_long_text_that_repeats_an_item(spark):
+    """Five million characters of one passage, made up, are searched in seconds."""
+    passage = " ".join(WORDS[:40])
+    rows = spark.createDataFrame([(1, f"{passage} " * (5_000_000 // len(passage)))], "doc_id long, text string")
+    began = time.monotonic()
+    found = benchmark_matches(rows, spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.start, r.similarity) for r in found] == [(1, 7, 0, 1.0)]
+    assert time.monotonic() - began < 60
+
+
+def test_fingerprints_within_a_radius(spark):
+    draw = np.random.default_rng(3).integers(-2**63, 2**63, 40)
+    flips = [sum(1 << int(b) for b in np.random.default_rng(i).choice(63, i % 14, False)) for i in range(40)]
+    prints = [(i, int(p), int(p) ^ f) for i, (p, f) in enumerate(zip(draw, flips))]
+    items = spark.createDataFrame([(i, p) for i, p, _ in prints], "item long, print long")
+    windows = spark.createDataFrame([(i, q) for i, _, q in prints], "window long, print long")
+    expected = {(i, j) for i, _, q in prints for j, p, _ in prints if ((p ^ q) & (2**64 - 1)).bit_count() <= 11}
+    assert {tuple(r) for r in within_radius(windows, items, 11).collect()} == expected
+
+
+ODD_NAMES = ["_id", "_found", "_gone", "_positions", "row", "lines", "positions", "version", "a.b", "words", "window"]
+
+
+def test_operators_keep_columns_of_any_name(spark):
+    rows = spark.createDataFrame([(1, LONG, *ODD_NAMES), (2, LONG, *ODD_NAMES), (3, "other text", *ODD_NAMES)],
+                                 ["doc_id", "text", *ODD_NAMES])
+    items = spark.createDataFrame([(7, "other text of some length here")], "item_id long, text string")
+    for out in (drop_near_duplicates(rows), drop_repeated_lines(rows), drop_contaminated(rows, items)):
+        assert out.columns[:13] == rows.columns
+        assert {tuple(r)[2:13] for r in out.collect()} == {tuple(ODD_NAMES)}
+
+
+def test_exchange_of_two_pieces_for_one():
+    pieces = [(n, i) for i, n in enumerate((5, 9, 14, 30, 31))]
+    for least in range(1, 70):
+        for most in (least, least + 3):
+            sums = [a + b for a, i in pieces for b, j in pieces if i < j and least <= a + b <= most]
+            found = two_between(pieces, least, most)
+            assert (found is None) == (not sums) and (not found or least <= found[0][0] + found[1][0] <= most)
+
+
+def test_few_sequences(spark):
+    """No more sequences than one above the fewest that the tokens allow."""
+    draw = np.random.default_rng(8)
+    rows = [(i, " ".join(draw.choice(WORDS, n))) for i, n in enumerate(draw.integers(1, 300, 400).tolist())]
+    out = pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).select(
+        "length", "sequence_id").toPandas()
+    assert out.sequence_id.nunique() <= -(-out.length.sum() // 1024) + 1
+
+
 def test_packing_is_a_round_trip(docs):
     from tokenizers import Tokenizer
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -27,7 +27,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier one holds; those left with none go."""
     left = drop_repeated_lines(docs)
-    return (left.where("n_dropped = 0 OR n_dropped < n_lines").select(*docs.columns)
+    return (left.where("n_dropped = 0 OR n_dropped < n_lines").select(*[f"`{c}`" for c in docs.columns])
             .withColumn("n_chars", F.char_length("text").cast("long")))
 
 

@@ -24,6 +24,7 @@ from farelake.plans import (
     cleaning,
     core,
     etl,
+    fleet,
     incremental,
     load_audit,
     marts,
@@ -158,6 +159,23 @@ def fhv_base_daily_trips(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.fhv_base_daily_trips(read_table(spark, folder, FHV))
 
 
+def peak_trips_under_way(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips on the road at once on each day, per service and pickup borough."""
+    return fleet.peak_trips_under_way(
+        traffic.all_services(fact_trips(spark, folder), fact_trips_fhv(spark, folder)))
+
+
+def provider_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of 2022 of more than six hours without a pickup of a vendor or base."""
+    return fleet.provider_outages(fleet.provider_pickups(
+        *(read_table(spark, folder, t) for t in (GREEN, YELLOW, FHV))))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly taxi pickups per zone in the last week of 2022 and their forecast."""
+    return fleet.zone_demand_forecast(fact_trips(spark, folder), dim_zones(spark, folder))
+
+
 def join_two_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Green trips with borough and zone at both ends, Unknown zones kept."""
     return joins.join_two_roles(read_table(spark, folder, GREEN),

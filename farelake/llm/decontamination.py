@@ -87,8 +87,11 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
 def weighted_similarity(a: Column, b: Column) -> Column:
     """Sum of the lesser over sum of the greater number of times each value occurs."""
     times = lambda values, x: F.size(F.filter(values, lambda y: y == x))
-    common = F.aggregate(F.array_distinct(F.array_intersect(a, b)), F.lit(0),
-                         lambda acc, x: acc + F.least(times(a, x), times(b, x)))
+    once = lambda values: F.size(F.array_distinct(values)) == F.size(values)
+    shared = F.array_intersect(a, b)
+    # Values can only recur in common where both sides repeat some.
+    common = F.when(once(a) | once(b), F.size(shared)).otherwise(F.aggregate(
+        shared, F.lit(0), lambda acc, x: acc + F.least(times(a, x), times(b, x))))
     return common / (F.size(a) + F.size(b) - common)
 
 
@@ -110,6 +113,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5,
              .where(F.size("seeds") > 0)
              .select("item_id", "seeds", hashed(F.col("text")).alias("words"))
              .withColumn("print", simhash(F.col("words")))
+             .withColumn("shingles", shingles(F.col("words"), size))
              .withColumn("item", F.monotonically_increasing_id()))
     items = stored(items, folder, "items")
 
@@ -144,14 +148,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5,
                    w["item"].alias("item"), w["start"].alias("start"),
                    cut(w["start"], w["length"]).alias("words")))).alias("at"))
                .select("doc_id", "at.*").withColumn("print", simhash(F.col("words")))
+               .withColumn("shingles", shingles(F.col("words"), size))
                .withColumn("window", F.monotonically_increasing_id()))
     windows = stored(windows, folder, "windows")
 
     pairs = within_radius(windows, items, radius).union(windows.select("window", "item")).distinct()
-    of_item = items.select("item", "item_id", F.col("words").alias("item_words"), F.col("print").alias("item_print"))
+    of_item = items.select("item", "item_id", F.col("shingles").alias("item_shingles"),
+                           F.col("print").alias("item_print"))
     found = (pairs.join(windows.drop("item"), "window").join(of_item, "item")
-             .withColumn("similarity", weighted_similarity(shingles(F.col("words"), size),
-                                                           shingles(F.col("item_words"), size)))
+             .withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles")))
              .where(F.col("similarity") >= similarity)
              .withColumn("n_words", F.size("words"))
              .withColumn("distance", F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))))

@@ -271,6 +271,13 @@ def test_streaming_dedup_matches_batch_keys(spark, sf001):
     assert got.select(*keys).exceptAll(batch.select(*keys)).count() == 0
 
 
+def test_dedup_stream_takes_waiting_files_together(spark, sf001):
+    base = fresh()
+    read_table(spark, sf001, FHV).repartition(6).write.parquet(f"{base}/in/a")
+    stream_dedup.staged_fhv_stream(spark, f"{base}/in/*", f"{base}/out", f"{base}/ckpt").awaitTermination()
+    assert [n for n in os.listdir(f"{base}/ckpt/commits") if n.isdigit()] == ["0"]
+
+
 def test_row_index_on_csv_blocks(spark):
     folder = fresh()
     # Three small files and one file split into several blocks.

@@ -22,6 +22,7 @@ from farelake.sources import csv as csv_source
 from farelake.sources.files import FHV, GREEN, YELLOW, YELLOW_EPOCH, read_table, table_path
 from farelake.streaming import dedup as stream_dedup
 from farelake.streaming import ingest as stream_ingest
+from farelake.streaming import mart as stream_mart
 from farelake.tables import catalog
 from farelake.tables.layouts import agreed
 from tests.rows import T0
@@ -278,6 +279,24 @@ def test_dedup_stream_takes_waiting_files_together(spark, sf001):
     assert [n for n in os.listdir(f"{base}/ckpt/commits") if n.isdigit()] == ["0"]
 
 
+def test_mart_stream_takes_waiting_files_together_and_keeps_few_state_parts(spark, sf001):
+    base = fresh()
+    fact = jobs.fact_trips(spark, sf001)
+    fact.repartition(6).write.parquet(f"{base}/in/a")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        stream_mart.revenue_mart_stream(spark, f"{base}/in/*", fact.schema, f"{base}/mart",
+                                        f"{base}/ckpt").awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [n for n in os.listdir(f"{base}/ckpt/commits") if n.isdigit()] == ["0"]
+    assert len([n for n in os.listdir(f"{base}/ckpt/state/0") if n.isdigit()]) == stream_mart.STATE_PARTS
+    got, batch = stream_mart.current_mart(spark, f"{base}/mart"), jobs.dm_monthly_zone_revenue(spark, sf001)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+
 def test_row_index_on_csv_blocks(spark):
     folder = fresh()
     # Three small files and one file split into several blocks.

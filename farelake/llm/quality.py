@@ -8,17 +8,18 @@ between good and poor is a quantile of the scores.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.samples import labelled_texts
 from farelake.llm.shingles import BLANK, word_hashes
 from farelake.llm.storage import others
 from farelake.llm.text_bytes import text_blocks
+from farelake.session import cut_lineage
 
 
 def _kind(*chars: str) -> np.ndarray:
@@ -33,6 +34,9 @@ STOP = _kind(".,;:?'")
 MARK = _kind("!\"#$%&()*+-/<=>@[\\]^_`{|}~")
 FEATURES = ("upper", "digits", "stops", "marks", "doubled_marks", "blanks", "repeated_next",
             "repeated_words", "repeated_pairs", "word_length", "length")
+LEAST_SCALE = 1e-3  # added to a measure's deviation
+RIVALS, GROUP_TEXTS = 32, 2048
+RANKS = 1_000_000  # the cut is exact up to so many documents, and within one part in so many beyond
 
 
 def measures(texts: pa.Array) -> np.ndarray:
@@ -79,13 +83,13 @@ class QualityModel:
     cut: float
     slope: float
 
-    def strength(self, texts: pa.Array) -> np.ndarray:
-        """Bradley-Terry score: a higher one is preferred."""
-        return _expanded((measures(texts) - self.centre) / self.scale) @ self.weights
+    def strength_of(self, measured: np.ndarray) -> np.ndarray:
+        """Bradley-Terry scores by measures: a text with a higher one is preferred."""
+        return _expanded((measured - self.centre) / self.scale) @ self.weights
 
     def score(self, texts: pa.Array, at_cut: float = 0.7) -> np.ndarray:
         """Scores from 0 to 1; a text at the cut gets ``at_cut``."""
-        z = self.slope * (self.strength(texts) - self.cut) + np.log(at_cut / (1 - at_cut))
+        z = self.slope * (self.strength_of(measures(texts)) - self.cut) + np.log(at_cut / (1 - at_cut))
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
@@ -95,29 +99,58 @@ def _expanded(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, x ** 2 / 4, np.maximum(x - 1, 0)])
 
 
-def fit_quality(good: pa.Array, poor: pa.Array, poor_share: float, pairs: int = 40_000,
-                steps: int = 1000, penalty: float = 1e-4) -> QualityModel:
-    """Fit on random pairs of a good and a poor text.
+def _pair_sums(groups: Iterable[tuple[np.ndarray, np.ndarray]], w: np.ndarray) -> np.ndarray:
+    """Loss, slope and curvature at weights ``w``, summed over every pair of a good and a
+    poor text of each group, and the number of pairs."""
+    out = np.zeros(2 + len(w) + len(w) ** 2)
+    for a, b in groups:
+        ahead = np.clip((a @ w)[:, None] - b @ w, -30, 30)
+        lost = 1 / (1 + np.exp(ahead))
+        bend = lost * (1 - lost)
+        mixed = a.T @ bend @ b
+        curve = a.T * bend.sum(1) @ a + b.T * bend.sum(0) @ b - mixed - mixed.T
+        out += np.concatenate(([ahead.size, np.log1p(np.exp(-ahead)).sum()],
+                               lost.sum(0) @ b - lost.sum(1) @ a, curve.ravel()))
+    return out
+
+
+def _fit_weights(sums: Callable[[np.ndarray], np.ndarray], penalty: float, most_steps: int = 50) -> np.ndarray:
+    """Newton's method for the mean loss of all pairs; a step that makes it worse is halved."""
+    width = 3 * len(FEATURES)
+    w, step, least = np.zeros(width), np.zeros(width), np.inf
+    for _ in range(most_steps):
+        there = w + step
+        pairs, *rest = sums(there)
+        rest = np.array(rest) / pairs
+        loss = rest[0] + penalty / 2 * there @ there
+        if loss > least:
+            step = step / 2
+            continue
+        w, least = there, loss
+        slope = rest[1:1 + width] + penalty * w
+        step = -np.linalg.solve(rest[1 + width:].reshape(width, width) + penalty * np.eye(width), slope)
+        if -slope @ step < 1e-7:
+            break
+    return w
+
+
+def _undecided() -> QualityModel:
+    width = len(FEATURES)
+    return QualityModel(np.zeros(width), np.ones(width), np.zeros(3 * width), 0.0, 1.0)
+
+
+def fit_quality(good: pa.Array, poor: pa.Array, poor_share: float, penalty: float = 1e-4) -> QualityModel:
+    """Fit on every pair of a good and a poor text, for a few texts at hand.
 
     The cut is the ``poor_share`` quantile of the scores, good and poor texts counted by
     their shares.  Without examples of both kinds every text scores at the cut.
     """
-    width = len(FEATURES)
     if not len(good) or not len(poor):
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(3 * width), 0.0, 1.0)
+        return _undecided()
     a, b = measures(good), measures(poor)
-    centre, scale = a.mean(0), a.std(0) + 1e-3
+    centre, scale = a.mean(0), a.std(0) + LEAST_SCALE
     a, b = _expanded((a - centre) / scale), _expanded((b - centre) / scale)
-    random = np.random.default_rng(3)
-    apart = a[random.integers(0, len(a), pairs)] - b[random.integers(0, len(b), pairs)]
-    w, mean, square = np.zeros(3 * width), np.zeros(3 * width), np.zeros(3 * width)
-    for t in range(1, steps + 1):
-        part = apart[random.integers(0, pairs, 1024)]
-        lost = 1 / (1 + np.exp(np.clip(part @ w, -30, 30)))
-        slope = penalty * w - lost @ part / len(part)
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
-        w -= 0.03 * (1 - t / (steps + 1)) * mean / (1 - 0.9 ** t) / (
-            np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
+    w = _fit_weights(lambda w: _pair_sums([(a, b)], w), penalty)
     scores = np.concatenate((a @ w, b @ w))
     order = np.argsort(scores)
     mass = np.repeat([(1 - poor_share) / len(a), poor_share / len(b)], [len(a), len(b)])[order]
@@ -125,17 +158,71 @@ def fit_quality(good: pa.Array, poor: pa.Array, poor_share: float, pairs: int =
     return QualityModel(centre, scale, w, float(scores[order][at:at + 2].mean()), 1.0)
 
 
-def quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 2000) -> QualityModel:
-    """Fit on up to ``per_class`` labelled documents of each kind.
+def _rival_groups(measured: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Deal all texts into groups by their ids, each with texts of both kinds.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1); other values are left out.
+    A group has about ``RIVALS`` texts of the rarer kind (all, if fewer) and at most about
+    ``GROUP_TEXTS`` of the other; where that takes more groups, the rarer texts join several.
     """
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    counts = dict(known.groupBy("quality").count().collect())
-    texts = labelled_texts(docs, "quality", per_class, known)
-    none = pa.array([], pa.string())
-    return fit_quality(texts.get(1, none), texts.get(0, none),
-                       counts.get(0, 0) / max(1, sum(counts.values())))
+    rare = min(counts, key=lambda kind: (counts[kind], kind))
+    parts = max(1, counts[rare] // RIVALS)
+    shares = -(-counts[1 - rare] // (parts * GROUP_TEXTS))
+    own = F.array(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shares)))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))
+    dealt = measured.select("quality", "measures", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("part"),
+                            F.explode(F.when(F.col("quality") == rare, every).otherwise(own)).alias("share"))
+    of_kind = lambda kind: F.flatten(F.collect_list(F.when(F.col("quality") == kind, F.col("measures"))))
+    return dealt.groupBy("part", "share").agg(of_kind(1).alias("good"), of_kind(0).alias("poor")).drop("part", "share")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame, penalty: float = 1e-4) -> QualityModel:
+    """Fit on every labelled document with a text.
+
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1); other values are left out.  Each
+    document is compared with some of the other kind (see ``_rival_groups``).  The cut
+    leaves as many of all these documents below it as are poor.  Without documents of both
+    kinds every text scores at the cut.
+
+    Texts are measured where they are read; only their measures are shuffled.
+    """
+    @F.pandas_udf("array<double>")
+    def measured_text(texts):
+        import pandas as pd
+        return pd.Series(list(measures(pa.array(texts, pa.string()))))
+
+    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    measured = cut_lineage(docs.where(F.col("text").isNotNull())
+                           .select("doc_id", measured_text("text").alias("measures")).join(known, "doc_id"))
+    each = [F.col("measures")[i] for i in range(len(FEATURES))]
+    kinds = {r.quality: r for r in measured.groupBy("quality").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(x) for x in each]).alias("mean"),
+        F.array(*[F.stddev_pop(x) for x in each]).alias("deviation")).collect()}
+    if len(kinds) < 2:
+        return _undecided()
+    centre, scale = np.array(kinds[1].mean), np.array(kinds[1].deviation) + LEAST_SCALE
+    groups = cut_lineage(_rival_groups(measured, {kind: r.n for kind, r in kinds.items()}))
+
+    def sums(w: np.ndarray) -> np.ndarray:
+        def of_task(batches):
+            rows = lambda x: _expanded((np.asarray(x.values).reshape(-1, len(FEATURES)) - centre) / scale)
+            total = _pair_sums(((rows(good), rows(poor)) for batch in batches
+                                for good, poor in zip(batch.column("good"), batch.column("poor"))), w)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["cell", "value"])
+
+        cells = groups.mapInArrow(of_task, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value"))
+        return np.array([r.value for r in sorted(cells.collect())])
+
+    model = QualityModel(centre, scale, _fit_weights(sums, penalty), 0.0, 1.0)
+
+    @F.pandas_udf("double")
+    def strength(rows):
+        import pandas as pd
+        return pd.Series(model.strength_of(np.stack(rows)) if len(rows) else [], dtype="float64")
+
+    n, poor = kinds[0].n + kinds[1].n, kinds[0].n
+    ends = measured.select(strength("measures").alias("strength")).agg(F.percentile_approx(
+        "strength", [(poor - 0.5) / n, (poor + 0.5) / n], RANKS)).first()[0]
+    return replace(model, cut=float(np.mean(ends)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -17,7 +17,7 @@ from farelake.llm.line_dedup import drop_repeated_lines
 from farelake.llm.main_text import extract_main_text, main_text_model
 from farelake.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from farelake.llm.packing import pack_documents, token_ids, two_between
-from farelake.llm.quality import fit_quality, score_quality
+from farelake.llm.quality import fit_quality, measures, quality_model, score_quality
 from farelake.llm.samples import labelled_texts
 from farelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from farelake.llm.warc_fixity import damaged_records
@@ -234,6 +234,21 @@ def test_classifiers_tell_clear_cases_apart(spark, docs):
     assert [r.lang_pred for r in identify_language(named, speech).collect()] == ["aa", "zz", "und", "und"]
 
 
+def test_quality_is_learnt_from_every_labelled_document(spark):
+    """Made-up texts, more than fit into one group of rivals."""
+    draw = np.random.default_rng(2)
+    good = [" ".join(draw.choice(WORDS, 12)) + "." for _ in range(2500)]
+    poor = [" ".join(draw.choice(WORDS, 12)).upper() + "!!" for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(good + poor)) + [(9000, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 2500)) for i in range(2540)] + [(9000, 0)], "doc_id long, quality int")
+    model = quality_model(docs, labels)
+    whole = fit_quality(pa.array(good), pa.array(poor), 40 / 2540)
+    assert np.allclose(model.centre, measures(pa.array(good)).mean(0))
+    assert np.allclose(model.weights, whole.weights, atol=1e-3) and abs(model.cut - whole.cut) < 1e-2
+    assert (model.score(pa.array(poor)) < 0.7).all() and (model.score(pa.array(good)) >= 0.7).all()
+    assert quality_model(docs, labels.where("quality = 1")).score(pa.array(["a"])).round(6).tolist() == [0.7]
+
+
 @pytest.mark.parametrize("copies", [1, 500])
 def test_main_text_is_learnt_without_marked_articles(spark, copies):
     """Made-up pages that name their parts by class only; one may have many copies."""

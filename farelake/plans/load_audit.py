@@ -1,9 +1,9 @@
 """An account of every source trip on its way to the facts.
 
-Each source row gets exactly one outcome.  Rows are told apart by their file and their
-place in it, so exact repeats are counted and stored one by one, and a key that many rows
+Each source row gets exactly one outcome.  Rows are told apart by their number in file
+order, so exact repeats are counted and stored one by one, and a key that many rows
 share is never gathered in one task: staging's choice forwards one row per key and map
-task, and the join back to the source is dealt by place in the file.
+task, and the join back to the source is dealt by row number.
 """
 
 from __future__ import annotations
@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions import trunc_month
+from farelake.functions import parse_timestamp, trunc_month
 from farelake.operators.dedup import dedup_by_key
 from farelake.operators.joins import bounded_broadcast, known_zones
+from farelake.operators.rowindex import row_index
 from farelake.operators.union import union_all
 from farelake.plans import staging
 from farelake.schemas import STAGED_FHV_COLUMNS, STAGED_TRIP_COLUMNS
@@ -23,38 +24,36 @@ from farelake.session import cut_lineage
 from farelake.sources.files import FHV, GREEN, YELLOW, ZONES, read_table
 from farelake.tables.catalog import ctas_replace
 
-PLACE = ("_file", "_row")
+PLACE = "_place"
+# Staged columns that follow from the key or from a column before them.  They never decide
+# which row staging keeps, so they aren't shuffled for the choice.
+IMPLIED = {"tripid", "vendorid", "dispatching_base_num", "pickup_datetime", "pickup_year",
+           "payment_type_description"}
 QUARANTINE = "{}_quarantine"
 AUDIT = "trip_load_audit"
 
 
-def with_place(scan: DataFrame) -> DataFrame:
-    """The rows of a Parquet scan with their file and their place in it."""
-    return scan.select("*", F.col("_metadata.file_path").alias(PLACE[0]),
-                       F.col("_metadata.row_index").alias(PLACE[1]))
-
-
 def staged_outcomes(typed: DataFrame, key: Sequence[str], order: Sequence[str], zones: DataFrame,
                     pickup_id: str, dropoff_id: str) -> DataFrame:
     """What becomes of the rows that staging keeps: ``loaded``, or the end without a known zone."""
-    kept = dedup_by_key(typed, key, [*order, *PLACE]).select(
-        *PLACE, "pickup_datetime", pickup_id, dropoff_id)
+    kept = dedup_by_key(typed, key, [*(c for c in order if c not in IMPLIED), PLACE]).select(
+        PLACE, parse_timestamp(F.col("_key_pickup")).alias("pickup_datetime"), pickup_id, dropoff_id)
     known = bounded_broadcast(known_zones(zones).select("locationid").distinct())
     for end, column in (("pickup", pickup_id), ("dropoff", dropoff_id)):
         ids = known.select(F.col("locationid").alias(f"_{end}"))
         kept = kept.join(ids, F.col(column) == F.col(f"_{end}"), "left")
-    return kept.select(*PLACE, "pickup_datetime", F.when(F.col("_pickup").isNull(), "pickup_zone")
+    return kept.select(PLACE, "pickup_datetime", F.when(F.col("_pickup").isNull(), "pickup_zone")
                        .when(F.col("_dropoff").isNull(), "dropoff_zone")
                        .otherwise("loaded").alias("outcome"))
 
 
 def rejected_rows(located: DataFrame, provider: str, staged: DataFrame) -> DataFrame:
     """The source rows that aren't loaded, with their ``outcome``."""
-    staged = staged.select(*PLACE, F.col("outcome").alias("_staged"))
+    staged = staged.select(PLACE, F.col("outcome").alias("_staged"))
     outcome = F.when(F.col(provider).isNull(), "missing_key").otherwise(
         F.coalesce("_staged", F.lit("repeated_key")))
-    return (located.join(staged, list(PLACE), "left").withColumn("outcome", outcome)
-            .where("outcome <> 'loaded'").drop("_staged", *PLACE))
+    return (located.join(staged, PLACE, "left").withColumn("outcome", outcome)
+            .where("outcome <> 'loaded'").drop("_staged", PLACE))
 
 
 def monthly_outcomes(rows: DataFrame, service: str, pickup: str) -> DataFrame:
@@ -76,16 +75,16 @@ def trip_load_audit(spark: SparkSession, folder: str, database: str) -> DataFram
     ``trip_load_audit``.  A rerun replaces these tables.  Returns the counts.
     """
     zones = read_table(spark, folder, ZONES)
-    green, yellow, fhv = (with_place(read_table(spark, folder, t)) for t in (GREEN, YELLOW, FHV))
+    green, yellow, fhv = (row_index(read_table(spark, folder, t), PLACE) for t in (GREEN, YELLOW, FHV))
     taxi = (staging.TAXI_KEY, STAGED_TRIP_COLUMNS, zones, "pickup_locationid", "dropoff_locationid")
     services = [
         ("Green", GREEN, green, "VendorID", "lpep_pickup_datetime", staged_outcomes(
-            staging.typed_taxi_trips(staging.green_source_names(green), carry=PLACE), *taxi)),
+            staging.typed_taxi_trips(staging.green_source_names(green), carry=[PLACE]), *taxi)),
         ("Yellow", YELLOW, yellow, "vendor_id", "pickup_datetime", staged_outcomes(
-            staging.typed_taxi_trips(staging.yellow_source_names(yellow), carry=PLACE,
+            staging.typed_taxi_trips(staging.yellow_source_names(yellow), carry=[PLACE],
                                      **staging.YELLOW_CONSTANTS), *taxi)),
         ("FHV", FHV, fhv, "dispatching_base_num", "pickup_datetime", staged_outcomes(
-            staging.typed_fhv_trips(fhv, carry=PLACE), staging.FHV_KEY, STAGED_FHV_COLUMNS, zones,
+            staging.typed_fhv_trips(fhv, carry=[PLACE]), staging.FHV_KEY, STAGED_FHV_COLUMNS, zones,
             "pulocationid", "dolocationid")),
     ]
     counts = []

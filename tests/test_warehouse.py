@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.quality import DataTestFailure
-from farelake.plans import core, jobs, load_audit, quality_checks, staging_views
+from farelake.plans import core, jobs, load_audit, quality_checks, staging, staging_views
+from farelake.schemas import STAGED_TRIP_COLUMNS
 from farelake.session import run_folder
 from farelake.sources.files import FHV, GREEN, YELLOW, ZONES, read_table
 from farelake.tables import catalog
@@ -102,6 +103,16 @@ def test_load_audit_adds_up(spark, tables, request):
         assert rejected.exceptAll(read_table(spark, folder, table)).isEmpty()
 
 
+def test_load_audit_shuffles_no_column_that_follows_from_the_key(spark, capsys):
+    folder = trip_folder(spark, green=[{}], yellow=[{}])
+    green = read_table(spark, folder, GREEN).withColumn("_place", F.lit(0).cast("long"))
+    typed = staging.typed_taxi_trips(staging.green_source_names(green), carry=["_place"])
+    load_audit.staged_outcomes(typed, staging.TAXI_KEY, STAGED_TRIP_COLUMNS, read_table(spark, folder, ZONES),
+                               "pickup_locationid", "dropoff_locationid").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "fare_amount" in plan and "tripid" not in plan and "payment_type_description" not in plan
+
+
 def test_report_is_stored_before_an_error_ends_the_run(spark):
     database = catalog.use_database(spark, "report_check")
     folder = trip_folder(spark, green=[{"DOLocationID": 999}], yellow=[{}])

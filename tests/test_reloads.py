@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from farelake.plans import core, marts, restatement, staging
 from farelake.schemas import FHV_SCHEMA
+from farelake.session import settings
 from farelake.sinks.quarantine import load_csv_with_quarantine
+from farelake.sources.csv import read_csv_with_faults
 from farelake.tables import catalog, compaction
 from tests import rows
 
@@ -51,6 +53,26 @@ def test_damaged_records_go_to_the_quarantine_with_their_text(spark, database, t
     assert (unreadable.PUlocationID, unreadable.DOlocationID, unreadable.Affiliated_base_number) == (7, None, "a\nb")
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, line_break):
+    # Records made up for this test. Some texts span several blocks or look like records of their own.
+    day = "2022-03-01 10:00:00,2022-03-01 10:20:00"
+    texts = ["plain", 'in ""quotes""', "two\nlines", f'\n""B9"",{day},1,2,,""x""\n', "long\n" * 1000, ",\n,", 'open ""\n']
+    records = [f'"{n}",{day},{n},{"x" if n % 10 == 0 else 8},,"{texts[n % len(texts)]}"' for n in range(1, 43)]
+    text = "\n".join([HEADER, *records]) + "\n"
+    (tmp_path / "a.csv").write_bytes(text.replace("\n", line_break).encode())
+    with settings(spark, spark__sql__files__maxPartitionBytes=2000, spark__sql__files__openCostInBytes=0):
+        found = read_csv_with_faults(spark, str(tmp_path / "a.csv"), FHV_SCHEMA).withColumn(
+            "task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 1
+    got = {r.dispatching_base_num: (r.PUlocationID, r.Affiliated_base_number, r.fault, r.record) for r in found}
+    assert len(found) == len(got) == len(records)
+    for n, record in enumerate(records, 1):
+        damaged = n % 10 == 0
+        assert got[str(n)] == (n, texts[n % len(texts)].replace('""', '"'), "bad_value" if damaged else None,
+                               record.replace("\n", line_break) if damaged else None)
+
+
 def test_compaction_merges_small_files_once(spark, database):
     days = [dt.date(2022, 1, 1), dt.date(2022, 1, 2)]
     trips = spark.range(2000).select("id", F.md5(F.col("id").cast("string")).alias("text"),

fact_trips_incremental: split the trips by pickup month once, then load each month

Symptom: every month loaded scans all green and yellow trips again, so reads grow with trips times months.
Evidence: 23 loads over 2 million trips read 49.9 million rows; trips of one month lie in every part of the files, so their statistics skip nothing.
Fix: the trips are stored once in a folder per pickup month, without a shuffle; each load reads its own folder and still stages, joins and replaces its month by itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2220 -> 1151 s, shuffle 6.28 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 2.43 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 185 -> 369 MB; at 6 GB of input CPU 6730 -> 5955 s, shuffle 30.19 -> 35.84 GB, spill 0.00 -> 0.00 GB, read 71.52 -> 11.83 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 336 -> 537 MB; with hot keys, at 1 GB of input CPU 2270 -> 1552 s, shuffle 6.24 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 2.43 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 143 -> 369 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.plans import core, staging
 from farelake.schemas import FACT_TRIP_COLUMNS
+from farelake.session import cut_lineage
 from farelake.tables.catalog import qualified
 
 MONTH_COLUMN = "pickup_month"
@@ -18,7 +19,19 @@ def _with_month(fact: DataFrame) -> DataFrame:
     return fact.withColumn(MONTH_COLUMN, F.date_format("pickup_datetime", "yyyy-MM"))
 
 
+def split_by_month(trips: DataFrame, column: str) -> DataFrame:
+    """Raw trips stored once in a folder per pickup month, for loading many months one by one.
+
+    Each load then reads its own month's folder, however the trips were ordered before.
+    Trips without a pickup time belong to no month and are left out.
+    """
+    month = F.date_format(column, "yyyy-MM")
+    return cut_lineage(trips.filter(F.col(column).isNotNull()).withColumn(MONTH_COLUMN, month), [MONTH_COLUMN])
+
+
 def _picked_up_in(trips: DataFrame, column: str, months: list[str]) -> DataFrame:
+    if MONTH_COLUMN in trips.columns:
+        trips = trips.filter(F.col(MONTH_COLUMN).isin(months))
     kind = trips.schema[column].dataType
     inside = F.lit(False)
     for month in months:
@@ -34,7 +47,8 @@ def fact_of_months(green: DataFrame, yellow: DataFrame, zones: DataFrame,
     """The trip fact of some pickup months ('yyyy-MM'), from raw green and yellow trips.
 
     Trips repeat only within one pickup time, so other months are left out in
-    the scan, before staging.
+    the scan, before staging.  Of trips split by month (``split_by_month``) only
+    the folders of ``months`` are read.
     """
     return core.fact_trips(
         staging.stg_green_tripdata(_picked_up_in(green, "lpep_pickup_datetime", months)),

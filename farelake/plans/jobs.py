@@ -399,6 +399,8 @@ def fact_trips_incremental(spark: SparkSession, folder: str) -> DataFrame:
     green, yellow = read_table(spark, folder, GREEN), read_table(spark, folder, YELLOW)
     zones = dim_zones(spark, folder)
     months = incremental.pickup_months(green, yellow)[::-1]
+    green = incremental.split_by_month(green, "lpep_pickup_datetime")
+    yellow = incremental.split_by_month(yellow, "pickup_datetime")
     for month in [*months, *months[::4]]:
         incremental.load_month(spark, green, yellow, zones, month, "fact_trips", database)
     return incremental.stored_fact(spark, "fact_trips", database)

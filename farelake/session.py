@@ -8,7 +8,7 @@ a fresh sub-folder.  Nothing there is ever deleted by the library.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,13 +76,14 @@ def settings(spark: SparkSession, **values: object) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet in the shared folder and read it back.
 
     Used where one expensive intermediate result feeds several outputs: it is
     computed once, later reads take only the columns they need, and a lost
-    executor does not recompute the whole plan.
+    executor does not recompute the whole plan.  With ``partition_by`` (its last
+    columns) later reads also take only the values they ask for.
     """
     path = run_folder(df.sparkSession, "intermediate")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.operators.rowindex import row_index
-from farelake.plans import cleaning, jobs, staging
+from farelake.plans import cleaning, core, incremental, jobs, staging
 from farelake.schemas import FHV_SCHEMA, GREEN_FILE_COLUMNS, GREEN_FILE_SCHEMA
 from farelake.sinks import lake
 from farelake.sources import csv as csv_source
@@ -25,6 +25,7 @@ from farelake.streaming import ingest as stream_ingest
 from farelake.streaming import mart as stream_mart
 from farelake.tables import catalog
 from farelake.tables.layouts import agreed
+from tests import rows
 from tests.rows import T0
 
 
@@ -221,7 +222,6 @@ def test_stored_layouts_follow_their_folder_and_files(spark, sf01):
 
 
 def test_a_month_is_loaded_from_its_own_trips(spark, sf001):
-    from farelake.plans import incremental
     green, yellow = read_table(spark, sf001, GREEN), read_table(spark, sf001, YELLOW)
     zones = jobs.dim_zones(spark, sf001)
     march = incremental.fact_of_months(green, yellow, zones, ["2022-03"])
@@ -236,8 +236,35 @@ def test_a_month_is_loaded_from_its_own_trips(spark, sf001):
     assert incremental.load_fact_months(spark, none, "f", db, ["2022-03"]).count() == 0
 
 
-def test_fact_incremental_equals_fact(spark, sf001):
+def test_months_split_once_are_loaded_from_their_own_folders(spark):
+    at = [dt.datetime(2022, 3, 31, 23, 59, 59), dt.datetime(2022, 4, 1), None]
+    # Each trip comes twice; one has no pickup time and one no vendor.
+    green = rows.green(spark, 2 * [rows.green_row(lpep_pickup_datetime=t) for t in at] + [
+        rows.green_row(lpep_pickup_datetime=at[0], VendorID=None)])
+    yellow = rows.yellow(spark, 2 * [rows.yellow_row(pickup_datetime=t) for t in at])
+    zones = core.dim_zones(rows.zones(spark))
+    split = (incremental.split_by_month(green, "lpep_pickup_datetime"),
+             incremental.split_by_month(yellow, "pickup_datetime"))
+    for month in ("2022-03", "2022-04", "2022-05"):
+        got = incremental.fact_of_months(*split, zones, [month])
+        assert sorted(map(str, got.collect())) == sorted(map(str, incremental.fact_of_months(
+            green, yellow, zones, [month]).collect()))
+        assert got.count() == (0 if month == "2022-05" else 2)
+        pruned = [line for line in plan_text(got, "formatted").splitlines()
+                  if "PartitionFilters" in line and month in line]
+        assert len(pruned) == 2
+
+
+def test_fact_incremental_equals_fact(spark, sf001, monkeypatch):
+    load, given = incremental.load_month, []
+
+    def noted(spark, green, yellow, *rest):
+        given.extend([green, yellow])
+        return load(spark, green, yellow, *rest)
+
+    monkeypatch.setattr(incremental, "load_month", noted)
     stored = jobs.fact_trips_incremental(spark, sf001)
+    assert given and all(incremental.MONTH_COLUMN in trips.columns for trips in given)
     fact = jobs.fact_trips(spark, sf001)
     assert stored.count() == fact.count()
     assert stored.exceptAll(fact).count() == 0

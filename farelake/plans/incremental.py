yellow_file_restatement: read the delivery once to plan, and each month's fact rows once to load

Symptom: replacing a monthly file reads the delivered trips twice just to find which files and months they touch, and reads the whole recomputed fact again for every month it loads.
Evidence: 1,347,738 rows read for 200,000 source trips; the delivery's late trips touch several pickup months, and each of their loads scanned all months.
Fix: one pass over the delivery finds its files and months together; the recomputed fact is stored in a folder per pickup month, so a month's load reads its own rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1500 -> 1498 s, shuffle 7.21 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.03 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 369 -> 503 MB; at 6 GB of input CPU 5066 -> 5058 s, shuffle 34.91 -> 34.91 GB, spill 11.14 -> 11.65 GB, read 23.33 -> 14.13 GB, longest task 62 -> 64 s, peak JVM execution memory of a task 1778 -> 1678 MB; with hot keys, at 1 GB of input CPU 1488 -> 1465 s, shuffle 7.18 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 3.03 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 369 -> 503 MB.

@@ -15,8 +15,11 @@ from farelake.tables.catalog import qualified
 MONTH_COLUMN = "pickup_month"
 
 
-def _with_month(fact: DataFrame) -> DataFrame:
-    return fact.withColumn(MONTH_COLUMN, F.date_format("pickup_datetime", "yyyy-MM"))
+def with_month(trips: DataFrame) -> DataFrame:
+    """Trips with their pickup month ('yyyy-MM') in ``MONTH_COLUMN``; one already there stays."""
+    if MONTH_COLUMN in trips.columns:
+        return trips
+    return trips.withColumn(MONTH_COLUMN, F.date_format("pickup_datetime", "yyyy-MM"))
 
 
 def split_by_month(trips: DataFrame, column: str) -> DataFrame:
@@ -59,7 +62,7 @@ def pickup_months(green: DataFrame, yellow: DataFrame) -> list[str]:
     """The pickup months ('yyyy-MM') that occur in raw green and yellow trips, in order."""
     pickups = green.select(F.col("lpep_pickup_datetime").alias("pickup_datetime")).union(
         yellow.select("pickup_datetime"))
-    return sorted(r[0] for r in _with_month(pickups.dropna()).select(MONTH_COLUMN).distinct().collect())
+    return sorted(r[0] for r in with_month(pickups.dropna()).select(MONTH_COLUMN).distinct().collect())
 
 
 def load_fact_months(spark: SparkSession, fact: DataFrame, table: str, database: str,
@@ -69,8 +72,10 @@ def load_fact_months(spark: SparkSession, fact: DataFrame, table: str, database:
 
     Only the loaded months' partitions are replaced; other months stay, so
     reloading a month is idempotent.  A listed month without rows ends up empty.
+    Months are replaced one by one, so for many of them ``fact`` is best stored
+    by ``MONTH_COLUMN`` before: each then reads its own rows alone.
     """
-    rows = _with_month(fact).filter(F.col(MONTH_COLUMN).isin(months)).hint("rebalance", MONTH_COLUMN)
+    rows = with_month(fact).filter(F.col(MONTH_COLUMN).isin(months)).hint("rebalance", MONTH_COLUMN)
     full = qualified(database, table)
     if not spark.catalog.tableExists(f"{database}.{table}"):
         rows.write.partitionBy(MONTH_COLUMN).format("parquet").saveAsTable(full)

@@ -63,13 +63,17 @@ def redeliver_yellow_files(spark: SparkSession, delivered: DataFrame, green: Dat
     then end up right, but the report lacks figures that had been replaced before the stop.
     """
     stored = spark.table(qualified(database, YELLOW))
-    files = delivered.select(*FILE_COLUMNS).distinct().collect()
+    month = incremental.MONTH_COLUMN
+    arrived = incremental.with_month(delivered).select(*FILE_COLUMNS, month).distinct().collect()
+    files = list(dict.fromkeys(r[:2] for r in arrived))
     delivered = delivered.select(*stored.columns)
     replaced, others = stored.where(_in_files(files)), stored.where(~_in_files(files))
-    months = [r[0] for r in replaced.union(delivered).select(
-        F.date_format("pickup_datetime", "yyyy-MM")).dropna().distinct().collect()]
+    left = incremental.with_month(replaced).select(month).distinct().collect()
+    months = sorted({r[month] for r in [*arrived, *left]} - {None})
 
-    fact = cut_lineage(incremental.fact_of_months(green, others.union(delivered), zones, months))
+    # Stored by month, because each month is loaded by itself.
+    fact = cut_lineage(incremental.with_month(
+        incremental.fact_of_months(green, others.union(delivered), zones, months)), [month])
     mart = spark.table(qualified(database, MART))
     touched = F.coalesce(F.date_format("revenue_month", "yyyy-MM").isin(months), F.lit(False))
     after = cut_lineage(marts.dm_monthly_zone_revenue(fact))

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.plans import core, marts, restatement, staging
+from farelake.plans import core, incremental, marts, restatement, staging
 from farelake.schemas import FHV_SCHEMA
 from farelake.session import settings
 from farelake.sinks.quarantine import load_csv_with_quarantine
@@ -120,7 +120,10 @@ def test_compaction_keeps_files_near_the_target_size(spark, database, no_merged_
     assert compaction.compact_dates(spark, "lake", "day", database, target_bytes=500_000) == 0
 
 
-def test_a_corrected_file_restates_fact_and_mart(spark, database):
+def test_a_corrected_file_restates_fact_and_mart(spark, database, monkeypatch):
+    load, given = incremental.load_fact_months, []
+    monkeypatch.setattr(incremental, "load_fact_months",
+                        lambda spark, fact, *rest: given.append(fact) or load(spark, fact, *rest))
     at = lambda month, minute=0: dt.datetime(2022, month, 5, 9, minute)
     trip = lambda month, minute=0, file=None, **kw: rows.yellow_row(
         pickup_datetime=at(month, minute), dropoff_datetime=at(month, minute + 9),
@@ -144,6 +147,13 @@ def test_a_corrected_file_restates_fact_and_mart(spark, database):
     fact = core.fact_trips(staging.stg_green_tripdata(green), staging.stg_yellow_tripdata(now), zones)
     stored = spark.table(f"{database}.fact_trips").drop("pickup_month")
     assert sorted(map(str, stored.collect())) == sorted(map(str, fact.collect()))
-    mart = spark.table(f"{database}.dm_monthly_zone_revenue")
-    assert sorted(map(str, mart.collect())) == sorted(map(str, marts.dm_monthly_zone_revenue(fact).collect()))
-    assert restatement.redeliver_yellow_files(spark, june, green, zones, database).count() == 0
+    mart = lambda: spark.table(f"{database}.dm_monthly_zone_revenue").collect()
+    expected = sorted(map(str, marts.dm_monthly_zone_revenue(fact).collect()))
+    assert sorted(map(str, mart())) == expected
+    # Each month is loaded from its own folder of the recomputed fact.
+    assert all(f"/{incremental.MONTH_COLUMN}=" in file for file in given[0].inputFiles())
+    # The same file again restates nothing, nor does a trip without a pickup time.
+    again = june.union(rows.yellow(spark, [rows.yellow_row(pickup_datetime=None, data_file_month=6)]))
+    for delivery in (june, again):
+        assert restatement.redeliver_yellow_files(spark, delivery, green, zones, database).count() == 0
+    assert sorted(map(str, mart())) == expected

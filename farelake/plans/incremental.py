fact_trips_incremental: deal the trips by month before splitting them

Symptom: storing the trips by month straight from the scan makes a task sort all rows of its part of the files and write a file for every month in it.
Evidence: a task's peak memory was 38 MB on the small input, against 17 MB before the trips were split; with many parts, each month gets as many small files.
Fix: the trips are rebalanced by month before they are stored, so tasks have a bounded size and few months.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2220 -> 1151 s, shuffle 6.28 -> 7.21 GB, spill 0.00 -> 0.00 GB, read 12.33 -> 2.43 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 185 -> 369 MB; at 6 GB of input CPU 6730 -> 5955 s, shuffle 30.19 -> 35.84 GB, spill 0.00 -> 0.00 GB, read 71.52 -> 11.83 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 336 -> 537 MB; with hot keys, at 1 GB of input CPU 2270 -> 1552 s, shuffle 6.24 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 12.30 -> 2.43 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 143 -> 369 MB.

@@ -26,10 +26,12 @@ def split_by_month(trips: DataFrame, column: str) -> DataFrame:
     """Raw trips stored once in a folder per pickup month, for loading many months one by one.
 
     Each load then reads its own month's folder, however the trips were ordered before.
+    They are dealt by month first, so a task sorts and writes few months and each folder
+    holds few files.
     Trips without a pickup time belong to no month and are left out.
     """
-    month = F.date_format(column, "yyyy-MM")
-    return cut_lineage(trips.filter(F.col(column).isNotNull()).withColumn(MONTH_COLUMN, month), [MONTH_COLUMN])
+    dated = trips.filter(F.col(column).isNotNull()).withColumn(MONTH_COLUMN, F.date_format(column, "yyyy-MM"))
+    return cut_lineage(dated.hint("rebalance", MONTH_COLUMN), [MONTH_COLUMN])
 
 
 def _picked_up_in(trips: DataFrame, column: str, months: list[str]) -> DataFrame:

@@ -243,8 +243,9 @@ def test_months_split_once_are_loaded_from_their_own_folders(spark):
         rows.green_row(lpep_pickup_datetime=at[0], VendorID=None)])
     yellow = rows.yellow(spark, 2 * [rows.yellow_row(pickup_datetime=t) for t in at])
     zones = core.dim_zones(rows.zones(spark))
-    split = (incremental.split_by_month(green, "lpep_pickup_datetime"),
-             incremental.split_by_month(yellow, "pickup_datetime"))
+    split = (incremental.split_by_month(green.repartition(6), "lpep_pickup_datetime"),
+             incremental.split_by_month(yellow.repartition(6), "pickup_datetime"))
+    assert [len(trips.inputFiles()) for trips in split] == [2, 2]  # one for each month
     for month in ("2022-03", "2022-04", "2022-05"):
         got = incremental.fact_of_months(*split, zones, [month])
         assert sorted(map(str, got.collect())) == sorted(map(str, incremental.fact_of_months(
